@@ -11,9 +11,10 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = ("observations", "weather_lines", "stations", "text_lines", "uniform_draws")
 
@@ -62,11 +63,24 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="loomstat-run-")
 
 
+def _canon(v):
+    """Nested values (arrays of structs) as comparable text."""
+    if isinstance(v, (list, np.ndarray)):
+        return "[" + ", ".join(_canon(x) for x in v) + "]"
+    if isinstance(v, (tuple, Row)):
+        return "(" + ", ".join(_canon(x) for x in v) + ")"
+    if isinstance(v, dict):
+        return "(" + ", ".join(_canon(x) for x in v.values()) + ")"
+    if isinstance(v, float):
+        return "null" if math.isnan(v) else repr(float(v))
+    return "null" if v is None else repr(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
-        if df[c].dtype == object:
-            df[c] = df[c].map(lambda v: repr(v) if isinstance(v, (list, dict)) else v)
+        if df[c].dtype == object and any(isinstance(v, (list, tuple, np.ndarray, dict, Row)) for v in df[c]):
+            df[c] = df[c].map(_canon)
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
 
 
