@@ -23,12 +23,17 @@ def kv_line(keys: Sequence[str], value: str) -> Column:
     return F.concat(key, F.lit("\t"), F.col(value).cast("string"))
 
 
-def write_kv_text(df: DataFrame, path: str, keys: Sequence[str], value: str) -> None:
-    """Write ``df`` as sorted key-tab-value lines; refuse an existing ``path``."""
+def write_kv_text(
+    df: DataFrame, path: str, keys: Sequence[str], value: str, order: Sequence[str] | None = None
+) -> None:
+    """Write ``df`` as key-tab-value lines sorted by ``order`` (default: the keys).
+
+    Refuses an existing ``path``.
+    """
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
-    lines = df.orderBy(*keys).select(kv_line(keys, value).alias("value"))
+    lines = df.orderBy(*(order or keys)).select(kv_line(keys, value).alias("value"))
     lines.write.mode("errorifexists").text(path)
 
 
