@@ -32,6 +32,8 @@ def assign_chunks(
 
     Returns the frame and the names of the chunk columns.  Ordering rows by
     ``(*by, *chunk columns)`` agrees with ordering them by ``(*by, *order)``.
+    A boolean ``_hot`` column marks the rows of cut keys; every other key is
+    one chunk.
     """
     by, order = list(by), list(order)
     last, prefix = order[-1], order[:-1]
@@ -41,8 +43,8 @@ def assign_chunks(
         .where(F.col("_rows") > chunk_rows)
         .select(*by, "_lo", "_hi", F.ceil(F.col("_rows") / F.lit(chunk_rows)).alias("_parts"))
     )
-    tagged = df.join(hot, by, "left")
-    is_hot = F.col("_lo").isNotNull()
+    tagged = df.join(hot, by, "left").withColumn("_hot", F.col("_lo").isNotNull())
+    is_hot = F.col("_hot")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     bucket = F.floor((F.col(last) - F.col("_lo")).cast("double") * F.col("_parts") / width)
     chunk_cols = []
@@ -95,14 +97,15 @@ def ordered_scan(
             f"_l_{name}", F.last(f"_v_{name}", ignorenulls=True).over(inclusive if incl else exclusive)
         )
 
-    # One row per chunk: its total, or its latest non-null value.
+    # One row per chunk of a hot key: its total, or its latest non-null value.
+    # Other keys are a single chunk and need no carry.
     stamp = [F.col(c) for c in order]
     chunk_aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]
     chunk_aggs += [
         F.max(F.when(F.col(f"_v_{n}").isNotNull(), F.struct(*stamp, F.col(f"_v_{n}").alias("_val")))).alias(f"_t_{n}")
         for n in lasts
     ]
-    chunks = local.groupBy(*part).agg(*chunk_aggs)
+    chunks = local.where(F.col("_hot")).groupBy(*part).agg(*chunk_aggs)
     before = Window.partitionBy(*by).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in sums]
     carry_cols += [F.last(f"_t_{n}._val", ignorenulls=True).over(before).alias(f"_c_{n}") for n in lasts]
@@ -114,7 +117,7 @@ def ordered_scan(
     for n in lasts:
         out = out.withColumn(n, F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")))
     helpers = [f"_{k}_{n}" for n in [*sums, *lasts] for k in ("v", "l", "c")]
-    return out.drop(*helpers, *chunk_cols, "_all")
+    return out.drop(*helpers, *chunk_cols, "_all", "_hot")
 
 
 def label_runs(
@@ -149,7 +152,7 @@ def label_runs(
         .withColumn("_inner_sum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
     stamp = [F.col(c) for c in order]
-    chunks = local.groupBy(*part).agg(
+    chunks = local.where(F.col("_hot")).groupBy(*part).agg(
         F.min(F.struct(*stamp, F.col("_key").alias("_k"))).alias("_first"),
         F.max(F.struct(*stamp, F.col("_key").alias("_k"))).alias("_last"),
         F.sum("_inner").alias("_inner_total"),
@@ -163,6 +166,6 @@ def label_runs(
     )
     carry = chunks.select(*part, "_first_start", F.coalesce(opened_before, F.lit(0)).alias("_opened"))
     out = _join_carry(local, carry, part)
-    run = F.col("_opened") + F.col("_first_start") + F.col("_inner_sum")
-    out = out.withColumn(name, run.cast("bigint"))
-    return out.drop("_key", "_prev", "_inner", "_inner_sum", "_first_start", "_opened", *chunk_cols, "_all")
+    opened = F.coalesce(F.col("_opened"), F.lit(0)) + F.coalesce(F.col("_first_start"), F.lit(1))
+    out = out.withColumn(name, (opened + F.col("_inner_sum")).cast("bigint"))
+    return out.drop("_key", "_prev", "_inner", "_inner_sum", "_first_start", "_opened", *chunk_cols, "_all", "_hot")

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import (
-    ALPHABET,
     ascii_letters,
-    letter_occurrences,
     letters_only,
     lowercase_words,
     stripped_words,
@@ -171,16 +169,14 @@ GROUP BY 1
 def letter_count(df: DataFrame, text: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each ASCII letter, case folded: (*by, letter, n).
 
-    Instead of exploding one row per letter, each row contributes 26 counts
-    to a single aggregate, which keeps the work inside generated code and the
-    shuffle at one small row per group and task.  Letters that never occur
-    have no row.
+    Each line is reduced to its lower-cased ASCII letters and split into
+    characters; the partial hash aggregate then folds those rows into at
+    most 26 per group and task before anything is shuffled.  Letters that
+    never occur have no row.
     """
-    letters = letters_only(text)
-    per_letter = [F.sum(letter_occurrences(letters, ch)).cast("bigint").alias(ch) for ch in ALPHABET]
-    totals = df.groupBy(*by).agg(*per_letter)
-    long = totals.unpivot(list(by), list(ALPHABET), "letter", "n")
-    return long.where(F.col("n") > 0)
+    chars = F.explode(F.split(letters_only(text), ""))
+    letters = df.select(*by, chars.alias("letter")).where(F.col("letter") != "")
+    return letters.groupBy(*by, "letter").agg(F.count(F.lit(1)).alias("n"))
 
 
 LETTER_COUNT_SQL = """

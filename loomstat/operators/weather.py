@@ -289,10 +289,9 @@ def station_day_records_contiguous(
     order, within = list(order), list(within)
     runs = label_runs(obs, list(STATION_DAY), order, within, "_run", chunk_rows)
     first = F.min(F.struct(*[F.col(o) for o in order])).alias("_first")
-    grouped = runs.groupBy(*within, "_run").agg(
+    # Station and date are constant within a run, so they join the group key.
+    grouped = runs.groupBy(*within, "_run", *STATION_DAY).agg(
         first,
-        F.first("station").alias("station"),
-        F.first("obs_date").alias("obs_date"),
         F.sort_array(F.collect_list(_reading(order))).alias("readings"),
         F.count(F.lit(1)).alias("n_readings"),
     )
@@ -376,13 +375,14 @@ def duplicate_reading_runs(obs: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
     (station, obs_date, first_seq, element, value, n_rows).
     """
     runs = label_runs(obs, ["element", "value"], ["seq"], list(STATION_DAY), "_run", chunk_rows)
-    grouped = runs.groupBy(*STATION_DAY, "_run").agg(
+    # Element and value are constant within a run (nulls equal), so they join
+    # the group key and the aggregate stays a hash aggregate.
+    grouped = runs.groupBy(*STATION_DAY, "_run", "element", "value").agg(
         F.min("seq").alias("first_seq"),
-        F.first("element").alias("element"),
-        F.first("value").alias("value"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    return grouped.where(F.col("n_rows") >= 2).drop("_run")
+    out = grouped.where(F.col("n_rows") >= 2)
+    return out.select(*STATION_DAY, "first_seq", "element", "value", "n_rows")
 
 
 DUPLICATE_READING_RUNS_SQL = """
