@@ -66,14 +66,16 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"loomstat-{args.job}").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName(f"loomstat-{args.job}").getOrCreate()
     try:
         run(args, spark)
     except Exception as exc:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

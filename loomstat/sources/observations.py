@@ -30,26 +30,23 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SHORT, BAD_VALUE = "short", "bad_value"
 
 
-def _fields(line: str) -> Column:
-    return F.split(F.col(line), ",", -1)
+def _reason(line: Column) -> Column:
+    fields = F.split(line, ",", -1)
+    is_number = F.trim(F.get(fields, 3)).rlike(NUMBER_PATTERN)
+    return F.when(F.size(fields) < 4, F.lit(SHORT)).when(
+        F.get(fields, 2).isin(*TEMPERATURE_ELEMENTS) & ~is_number, F.lit(BAD_VALUE)
+    )
 
 
-def _parsed(lines: DataFrame, line: str) -> DataFrame:
-    fields = _fields(line)
+def _typed(line: Column) -> list[Column]:
+    fields = F.split(line, ",", -1)
     raw_value = F.trim(F.get(fields, 3))
-    is_number = raw_value.rlike(NUMBER_PATTERN)
-    element = F.get(fields, 2)
-    reason = F.when(F.size(fields) < 4, F.lit(SHORT)).when(
-        element.isin(*TEMPERATURE_ELEMENTS) & ~is_number, F.lit(BAD_VALUE)
-    )
-    return lines.select(
-        "*",
+    return [
         F.get(fields, 0).alias("station"),
         F.get(fields, 1).alias("obs_date"),
-        element.alias("element"),
-        F.when(is_number, raw_value.try_cast("double")).alias("value"),
-        reason.alias("_reason"),
-    )
+        F.get(fields, 2).alias("element"),
+        F.when(raw_value.rlike(NUMBER_PATTERN), raw_value.try_cast("double")).alias("value"),
+    ]
 
 
 def parse_weather_lines(
@@ -61,19 +58,20 @@ def parse_weather_lines(
     """Typed observations: (*keep, station, obs_date, element, value).
 
     ``on_malformed="drop"`` leaves malformed lines out; ``"fail"`` stops the
-    job at the first one, naming it.  ``keep`` columns, typically the file
-    and line number, pass through and give the load order.
+    job at the first one, naming it.  In ``"fail"`` mode every parsed field
+    is read from the line through the check, so no later filter can skip it.
+    ``keep`` columns, typically the file and line number, pass through and
+    give the load order.
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
-    parsed = _parsed(lines, line)
+    raw = F.col(line)
     if on_malformed == "drop":
-        good = parsed.where(F.col("_reason").isNull())
-    else:
-        where = F.concat_ws(":", *[F.col(k).cast("string") for k in keep]) if keep else F.col(line)
-        message = F.concat(F.lit("malformed weather line ("), F.col("_reason"), F.lit(") at "), where)
-        good = parsed.where(F.when(F.col("_reason").isNotNull(), F.raise_error(message)).isNull())
-    return good.select(*keep, "station", "obs_date", "element", "value")
+        return lines.where(_reason(raw).isNull()).select(*keep, *_typed(raw))
+    where = F.concat_ws(":", *[F.col(k).cast("string") for k in keep]) if keep else raw
+    message = F.concat(F.lit("malformed weather line ("), _reason(raw), F.lit(") at "), where)
+    checked = F.when(_reason(raw).isNotNull(), F.raise_error(message)).otherwise(raw)
+    return lines.select(*keep, *_typed(checked))
 
 
 READ_OBSERVATIONS_SQL = r"""
@@ -93,9 +91,8 @@ def quarantine_weather_lines(lines: DataFrame, line: str = "line", keep: Sequenc
     Together with ``parse_weather_lines(..., "drop")`` every line lands in
     exactly one of the two outputs.
     """
-    parsed = _parsed(lines, line)
-    bad = parsed.where(F.col("_reason").isNotNull())
-    return bad.select(*keep, line, F.col("_reason").alias("reason"))
+    reasoned = lines.select(*keep, line, _reason(F.col(line)).alias("reason"))
+    return reasoned.where(F.col("reason").isNotNull())
 
 
 QUARANTINE_WEATHER_LINES_SQL = r"""
