@@ -436,3 +436,36 @@ def file_order_pairs(lines: DataFrame, order: Sequence[str] = ("line_no",), with
     return scanned.where(match).select(
         "station", "obs_date", F.col("_state.v").alias("tmax"), F.col("value").alias("tmin")
     )
+
+
+def station_element_coverage(obs: DataFrame) -> DataFrame:
+    """Per station, on how many days it reported usable temperatures.
+
+    Output: (station, n_days, n_tmax_days, n_tmin_days, n_paired_days).
+    ``n_days`` counts dates with any row; the others count dates with a
+    non-null exact TMAX, TMIN, or both.  Stations whose means rest on few
+    paired days stand out.  Two hash aggregates, both partially aggregated
+    before their shuffle.
+    """
+    is_max = (F.col("element") == "TMAX") & F.col("value").isNotNull()
+    is_min = (F.col("element") == "TMIN") & F.col("value").isNotNull()
+    days = obs.groupBy(*STATION_DAY).agg(
+        F.max(is_max.cast("int")).alias("_max"), F.max(is_min.cast("int")).alias("_min")
+    )
+    return days.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("_max").cast("bigint").alias("n_tmax_days"),
+        F.sum("_min").cast("bigint").alias("n_tmin_days"),
+        F.sum(F.col("_max") * F.col("_min")).cast("bigint").alias("n_paired_days"),
+    )
+
+
+STATION_ELEMENT_COVERAGE_SQL = """
+SELECT station, count(*)::BIGINT AS n_days, sum(mx)::BIGINT AS n_tmax_days, sum(mn)::BIGINT AS n_tmin_days,
+       sum(mx * mn)::BIGINT AS n_paired_days
+FROM (SELECT station, obs_date,
+             max(CASE WHEN element = 'TMAX' AND value IS NOT NULL THEN 1 ELSE 0 END) AS mx,
+             max(CASE WHEN element = 'TMIN' AND value IS NOT NULL THEN 1 ELSE 0 END) AS mn
+      FROM observations GROUP BY station, obs_date)
+GROUP BY station
+"""

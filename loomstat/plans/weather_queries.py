@@ -130,6 +130,11 @@ def duplicate_reading_runs(spark: SparkSession, folder: str) -> DataFrame:
     return W.duplicate_reading_runs(observations(spark, folder))
 
 
+def station_element_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with any reading, with TMAX, with TMIN and with both, per station."""
+    return W.station_element_coverage(observations(spark, folder))
+
+
 def readings_per_record_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many station-days carry each number of readings."""
     return W.readings_per_record_histogram(observations(spark, folder))

@@ -46,12 +46,14 @@ CASES = [
     (wq.label_runs, wq.LABEL_RUNS_SQL),
     (wq.duplicate_reading_runs, W.DUPLICATE_READING_RUNS_SQL),
     (wq.readings_per_record_histogram, W.READINGS_PER_RECORD_HISTOGRAM_SQL),
+    (wq.station_element_coverage, W.STATION_ELEMENT_COVERAGE_SQL),
     (wq.value_histogram, wq.VALUE_HISTOGRAM_SQL),
     (wq.weighted_mean, wq.WEIGHTED_MEAN_SQL),
     (wq.sort_by_key, O.SORT_BY_KEY_SQL),
     (wq.read_observations, S.READ_OBSERVATIONS_SQL),
     (wq.quarantine_weather_lines, S.QUARANTINE_WEATHER_LINES_SQL),
     (wq.file_order_daily_mean_range, wq.FILE_ORDER_DAILY_MEAN_RANGE_SQL),
+    (wq.reference_compatible_daily_mean_range, wq.REFERENCE_COMPATIBLE_DAILY_MEAN_RANGE_SQL),
     (sq.first_crossing, sq.FIRST_CROSSING_SQL),
     (sq.threshold_runs, sq.THRESHOLD_RUNS_SQL),
     (sq.trial_length_histogram, sq.TRIAL_LENGTH_HISTOGRAM_SQL),
