@@ -144,15 +144,24 @@ def label_runs(
     chunked, chunk_cols = assign_chunks(df, by, order, chunk_rows)
     part = by + chunk_cols
     w = Window.partitionBy(*part).orderBy(*order)
-    current = F.struct(*[F.col(k) for k in keys])
-    local = (
-        chunked.withColumn("_key", current)
-        .withColumn("_prev", F.lag("_key").over(w))
-        .withColumn("_inner", F.when(F.col("_prev").isNull(), 0).when(F.col("_prev").eqNullSafe(F.col("_key")), 0).otherwise(1))
-        .withColumn("_inner_sum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
+
+    def starts(frame: DataFrame) -> DataFrame:
+        return (
+            frame.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+            .withColumn("_prev", F.lag("_key").over(w))
+            .withColumn(
+                "_inner",
+                F.when(F.col("_prev").isNull(), 0).when(F.col("_prev").eqNullSafe(F.col("_key")), 0).otherwise(1),
+            )
+            .withColumn("_inner_sum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        )
+
+    local = starts(chunked)
+    # The chunk table needs the starts of hot rows only; filtering before the
+    # window keeps that second window as small as the hot keys.
+    hot_local = starts(chunked.where(F.col("_hot")))
     stamp = [F.col(c) for c in order]
-    chunks = local.where(F.col("_hot")).groupBy(*part).agg(
+    chunks = hot_local.groupBy(*part).agg(
         F.min(F.struct(*stamp, F.col("_key").alias("_k"))).alias("_first"),
         F.max(F.struct(*stamp, F.col("_key").alias("_k"))).alias("_last"),
         F.sum("_inner").alias("_inner_total"),

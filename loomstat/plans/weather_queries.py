@@ -78,8 +78,14 @@ def daily_mean_range_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_mean_range_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """Worldwide mean range per date from nested station-day records."""
-    return W.records_mean_range(W.station_day_records(observations(spark, folder)))
+    """Worldwide mean range per date from nested station-day records.
+
+    Only exact, non-null TMAX and TMIN readings can change a record's pairs,
+    so the records are built from those rows alone.
+    """
+    obs = observations(spark, folder)
+    temps = obs.where(F.col("element").isin(*W.TEMPERATURE_ELEMENTS) & F.col("value").isNotNull())
+    return W.records_mean_range(W.station_day_records(temps))
 
 
 def continent_daily_mean_range(spark: SparkSession, folder: str) -> DataFrame:
