@@ -238,7 +238,7 @@ def input_splits(lines: DataFrame, split_bytes: int = DEFAULT_SPLIT_BYTES) -> Da
     return ends.withColumn("split", split.cast("bigint")).drop("_end")
 
 
-def reference_compatible_daily_mean_range(
+def split_faithful_daily_mean_range(
     spark: SparkSession, folder: str, split_bytes: int = DEFAULT_SPLIT_BYTES
 ) -> DataFrame:
     """Daily means as the line-by-line MapReduce job computes them, bit for bit.
@@ -254,7 +254,7 @@ def reference_compatible_daily_mean_range(
     return W.mean_range(pairs, ("obs_date",), float32=True)
 
 
-REFERENCE_COMPATIBLE_DAILY_MEAN_RANGE_SQL = f"""
+SPLIT_FAITHFUL_DAILY_MEAN_RANGE_SQL = f"""
 WITH o AS (
   SELECT *, sum(strlen(line) + 1) OVER (PARTITION BY file ORDER BY line_no
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - (strlen(line) + 1) AS start

@@ -53,7 +53,7 @@ CASES = [
     (wq.read_observations, S.READ_OBSERVATIONS_SQL),
     (wq.quarantine_weather_lines, S.QUARANTINE_WEATHER_LINES_SQL),
     (wq.file_order_daily_mean_range, wq.FILE_ORDER_DAILY_MEAN_RANGE_SQL),
-    (wq.reference_compatible_daily_mean_range, wq.REFERENCE_COMPATIBLE_DAILY_MEAN_RANGE_SQL),
+    (wq.split_faithful_daily_mean_range, wq.SPLIT_FAITHFUL_DAILY_MEAN_RANGE_SQL),
     (sq.first_crossing, sq.FIRST_CROSSING_SQL),
     (sq.threshold_runs, sq.THRESHOLD_RUNS_SQL),
     (sq.trial_length_histogram, sq.TRIAL_LENGTH_HISTOGRAM_SQL),

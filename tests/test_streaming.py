@@ -1,4 +1,7 @@
-"""Streams over small made-up deliveries, stopped and restarted between them."""
+"""Streams over small made-up deliveries, stopped and restarted between them.
+
+All readings, draws and lines below are invented for the tests.
+"""
 
 from __future__ import annotations
 

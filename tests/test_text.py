@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from loomstat.operators import text as X
 
-# A line for each tokenizer rule: punctuation, apostrophe, hyphen, tab,
-# accented letter with digits, an empty line and an embedded line feed.
+# Made-up lines, one for each tokenizer rule: punctuation, apostrophe, hyphen,
+# tab, accented letter with digits, an empty line and an embedded line feed.
 FIXTURE = ["The cat, the CAT.", "don't re-use", "tab\there", "café 42", "", "one\ntwo"]
 
 
