@@ -36,6 +36,11 @@ from loomstat.operators import text as X
 from loomstat.operators.weather import TEMPERATURE_ELEMENTS, station_continents
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 from loomstat.streaming.snapshots import BatchLog, VersionedTable
+from loomstat.tasks import ship_with_tasks
+
+# The fold and state functions below run in Python tasks; shipping them with
+# the task means executors need not have this package installed.
+ship_with_tasks(__name__)
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
