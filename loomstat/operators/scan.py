@@ -43,7 +43,11 @@ def assign_chunks(
         .where(F.col("_rows") > chunk_rows)
         .select(*by, "_lo", "_hi", F.ceil(F.col("_rows") / F.lit(chunk_rows)).alias("_parts"))
     )
-    tagged = df.join(hot, by, "left").withColumn("_hot", F.col("_lo").isNotNull())
+    # At most rows / chunk_rows keys pass the filter, a bound that holds
+    # whatever the data.  Adaptive execution would measure the aggregate
+    # before that filter and shuffle the whole input for a sort-merge join,
+    # so the small table is broadcast explicitly.
+    tagged = df.join(F.broadcast(hot), by, "left").withColumn("_hot", F.col("_lo").isNotNull())
     is_hot = F.col("_hot")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     bucket = F.floor((F.col(last) - F.col("_lo")).cast("double") * F.col("_parts") / width)
@@ -56,8 +60,17 @@ def assign_chunks(
     return tagged.drop("_lo", "_hi", "_parts"), chunk_cols
 
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the per-chunk carry on the chunk keys, null-safe."""
+def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str], n_chunk_cols: int) -> DataFrame:
+    """Left-join the per-chunk carry on the chunk keys, null-safe.
+
+    With a single order column a hot key of r rows has at most
+    ``r / chunk_rows + 1`` chunks, so the carry table has at most
+    ``2 * rows / chunk_rows`` rows and is broadcast.  With more order
+    columns its size also depends on the distinct leading values, and
+    adaptive execution picks the join from its measured size.
+    """
+    if n_chunk_cols == 1:
+        carry = F.broadcast(carry)
     renamed = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], *[c for c in carry.columns if c not in keys])
     cond = [rows[k].eqNullSafe(renamed[f"_ck_{k}"]) for k in keys]
     joined = rows.join(renamed, cond, "left")
@@ -111,7 +124,7 @@ def ordered_scan(
     carry_cols += [F.last(f"_t_{n}._val", ignorenulls=True).over(before).alias(f"_c_{n}") for n in lasts]
     carry = chunks.select(*part, *carry_cols)
 
-    out = _join_carry(local, carry, part)
+    out = _join_carry(local, carry, part, len(chunk_cols))
     for n in sums:
         out = out.withColumn(n, F.col(f"_l_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
     for n in lasts:
@@ -174,7 +187,7 @@ def label_runs(
         along.rowsBetween(Window.unboundedPreceding, -1)
     )
     carry = chunks.select(*part, "_first_start", F.coalesce(opened_before, F.lit(0)).alias("_opened"))
-    out = _join_carry(local, carry, part)
+    out = _join_carry(local, carry, part, len(chunk_cols))
     opened = F.coalesce(F.col("_opened"), F.lit(0)) + F.coalesce(F.col("_first_start"), F.lit(1))
     out = out.withColumn(name, (opened + F.col("_inner_sum")).cast("bigint"))
     return out.drop("_key", "_prev", "_inner", "_inner_sum", "_first_start", "_opened", *chunk_cols, "_all", "_hot")

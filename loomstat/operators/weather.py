@@ -143,10 +143,11 @@ WHERE tmax IS NOT NULL AND tmin IS NOT NULL
 def station_continents(stations: DataFrame) -> DataFrame:
     """One ``(station, continent)`` row per listed station with a continent.
 
-    Repeated station rows are exact copies, so keeping any one is exact.
+    Repeated station rows are exact copies, so the distinct pairs hold one
+    row per station; a distinct on the pair stays a hash aggregate.
     """
     listed = stations.where(F.col("continent").isNotNull()).select("station", "continent")
-    return listed.dropDuplicates(["station"])
+    return listed.distinct()
 
 
 def attach_continent(df: DataFrame, stations: DataFrame) -> DataFrame:
