@@ -23,8 +23,11 @@ def sort_by_key(df: DataFrame, keys: Sequence[str], pos: str = "pos") -> DataFra
     an unspecified order.  Strings compare by their UTF-8 bytes.
     """
     keys = list(keys)
+    # A row id as the last sort key lets the range partitioner cut a group of
+    # equal keys (say, many copies of one row) over several partitions.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ranked = (
-        df.orderBy(*keys)
+        tied.orderBy(*keys, "_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
