@@ -1,0 +1 @@
+"""loomstat: text, weather and ordered-series analytics as Spark DataFrame jobs."""

@@ -30,8 +30,6 @@ WORD_PATTERN = "[a-zA-Z]+"
 LETTER_PATTERN = "[a-zA-Z]"
 # Everything that is not an ASCII letter.
 NON_LETTER_PATTERN = "[^a-zA-Z]"
-# The 26 letters reported by the letter counts, in output order.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 
 def _col(c: str | Column) -> Column:
@@ -62,9 +60,3 @@ def ascii_letters(text: str | Column) -> Column:
 def letters_only(text: str | Column) -> Column:
     """The row's ASCII letters as one lower-case string (empty if none)."""
     return F.lower(F.regexp_replace(_col(text), NON_LETTER_PATTERN, ""))
-
-
-def letter_occurrences(letters: str | Column, letter: str) -> Column:
-    """How often ``letter`` occurs in a string made by ``letters_only``."""
-    s = _col(letters)
-    return F.length(s) - F.length(F.replace(s, F.lit(letter), F.lit("")))
