@@ -36,6 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("stations")
     s.add_argument("output_dir")
     s.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
+    s = sub.add_parser("observation_ingest")
+    s.add_argument("input_dir")
+    s.add_argument("typed_dir")
+    s.add_argument("quarantine_dir")
     s = sub.add_parser("euler_estimate")
     s.add_argument("draws")
     s.add_argument("scratch_dir")
@@ -60,6 +64,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.worldwide_daily_mean_range_records_job(spark, args.input_dir, args.output_dir, args.on_malformed)
     elif j == "continent_daily_mean_range":
         jobs.continent_daily_mean_range_job(spark, args.input_dir, args.stations, args.output_dir, args.on_malformed)
+    elif j == "observation_ingest":
+        jobs.observation_ingest_job(spark, args.input_dir, args.typed_dir, args.quarantine_dir)
     elif j == "euler_estimate":
         jobs.euler_estimate_job(spark, args.draws, args.scratch_dir)
 

@@ -22,7 +22,7 @@ from loomstat.operators import text as X
 from loomstat.operators import weather as W
 from loomstat.sources.fs import path_exists
 from loomstat.sources.kvtext import kv_line, write_kv_text
-from loomstat.sources.observations import parse_weather_lines
+from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 from loomstat.sources.seqfile import read_sequence_file, write_sequence_file
 from loomstat.sources.text import read_numbered_lines, read_text_lines
 
@@ -83,6 +83,22 @@ def letter_count_job(spark: SparkSession, input_dir: str, output_dir: str, out:
     return freq
 
 
+def observation_ingest_job(spark: SparkSession, input_dir: str, typed_dir: str, quarantine_dir: str) -> DataFrame:
+    """Parse raw weather files into a typed Parquet table and a quarantine table.
+
+    Every line lands in exactly one of the two: well-formed lines as
+    (file, line_no, station, obs_date, element, value), malformed ones
+    unchanged with their reason.  Refuses to start when either folder exists.
+    """
+    _refuse_existing(spark, typed_dir)
+    _refuse_existing(spark, quarantine_dir)
+    lines = read_numbered_lines(spark, input_dir)
+    quarantine_weather_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
+    typed = parse_weather_lines(lines, "drop")
+    typed.write.mode("errorifexists").parquet(typed_dir)
+    return spark.read.parquet(typed_dir)
+
+
 def station_daily_range_job(
     spark: SparkSession,
     input_dir: str,

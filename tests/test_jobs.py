@@ -114,6 +114,20 @@ def test_euler_job_reads_its_histogram_back(spark, scratch_dir):
     assert log.getvalue().splitlines()[:2] == ["2\t3", "estimate: 2.0"]
 
 
+def test_ingest_job_writes_every_line_to_one_of_two_tables(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    write(src, "a.csv", WEATHER_A)
+    write(src, "b.csv", WEATHER_B)
+    typed, bad = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "bad")
+    good = jobs.observation_ingest_job(spark, src, typed, bad)
+    quarantined = spark.read.parquet(bad)
+    assert good.count() + quarantined.count() == 8
+    assert sorted((os.path.basename(r.file), r.line_no, r.reason) for r in quarantined.collect()) == [
+        ("a.csv", 4, "short"),
+        ("b.csv", 3, "bad_value"),
+    ]
+
+
 def test_command_line_exit_codes(spark, scratch_dir):
     src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
     write(src, "a.txt", "x\n")
