@@ -131,6 +131,8 @@ _READINGS_STATE = T.StructType(
         T.StructField("values", T.ArrayType(T.DoubleType())),
         T.StructField("total", T.DoubleType()),
         T.StructField("n", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("last_tmax", T.DoubleType()),
     ]
 )
 _PAIR_DELTAS = T.StructType(
@@ -154,31 +156,46 @@ CONTINENT_SUMS = T.StructType(
 )
 
 
-def pair_totals(seqs: np.ndarray, is_max: np.ndarray, values: np.ndarray) -> tuple[float, int]:
-    """Sum of (tmax - tmin) and number of pairs of one station-day's readings."""
-    order = np.argsort(seqs, kind="stable")
-    total, n, tmax = 0.0, 0, None
-    for m, v in zip(is_max[order].tolist(), values[order].tolist()):
+def fold_pairs(is_max: list, values: list, tmax: float | None = None) -> tuple[float, int, float | None]:
+    """Fold readings in load order: (sum of tmax - tmin, pairs, latest TMAX)."""
+    total, n = 0.0, 0
+    for m, v in zip(is_max, values):
         if m:
             tmax = v
         elif tmax is not None:
             total += tmax - v
             n += 1
-    return total, n
+    return total, n, tmax
 
 
 def _update_station_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a station-day's readings and pair total; emit the change of the total.
+
+    When every new reading comes after the stored ones, as in load order,
+    only the new readings are folded, starting from the stored latest TMAX.
+    A reading that arrives out of order makes the whole station-day refold.
+    """
     if state.exists:
-        seqs, is_max, values, total, n = state.get
+        seqs, is_max, values, total, n, last_seq, last_tmax = state.get
         seqs, is_max, values = list(seqs), list(is_max), list(values)
     else:
-        seqs, is_max, values, total, n = [], [], [], 0.0, 0
-    for pdf in batches:
-        seqs += pdf["seq"].tolist()
-        is_max += (pdf["element"] == "TMAX").tolist()
-        values += pdf["value"].tolist()
-    new_total, new_n = pair_totals(np.asarray(seqs), np.asarray(is_max, dtype=bool), np.asarray(values, dtype=float))
-    state.update((seqs, is_max, values, new_total, new_n))
+        seqs, is_max, values, total, n, last_seq, last_tmax = [], [], [], 0.0, 0, None, None
+    new = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    new_seqs = new["seq"].tolist()
+    new_max = (new["element"] == "TMAX").tolist()
+    new_values = new["value"].tolist()
+    seqs += new_seqs
+    is_max += new_max
+    values += new_values
+    if last_seq is None or new_seqs[0] > last_seq:
+        d_total, d_n, tmax = fold_pairs(new_max, new_values, last_tmax)
+        new_total, new_n = total + d_total, n + d_n
+    else:
+        order = np.argsort(np.asarray(seqs), kind="stable")
+        new_total, new_n, tmax = fold_pairs(
+            [is_max[i] for i in order], [values[i] for i in order]
+        )
+    state.update((seqs, is_max, values, new_total, new_n, max(seqs), tmax))
     if new_n != n or new_total != total:
         station, obs_date = key
         yield pd.DataFrame(
