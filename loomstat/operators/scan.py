@@ -23,10 +23,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 4_000_000
+# Session setting that overrides the default chunk size for every operator.
+CHUNK_ROWS_CONF = "spark.loomstat.chunkRows"
+
+
+def chunk_size(df: DataFrame, chunk_rows: int | None) -> int:
+    """``chunk_rows`` if given, else the session setting, else the default."""
+    if chunk_rows is not None:
+        return int(chunk_rows)
+    return int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
 
 
 def assign_chunks(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int = DEFAULT_CHUNK_ROWS
+    df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int | None = None
 ) -> tuple[DataFrame, list[str]]:
     """Add chunk columns that cut hot keys into ordered pieces.
 
@@ -36,6 +45,7 @@ def assign_chunks(
     one chunk.
     """
     by, order = list(by), list(order)
+    chunk_rows = chunk_size(df, chunk_rows)
     last, prefix = order[-1], order[:-1]
     hot = (
         df.groupBy(*by)
@@ -83,7 +93,7 @@ def ordered_scan(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, tuple[Column, bool]] | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within each ``by`` key.
 
@@ -139,7 +149,7 @@ def label_runs(
     order: Sequence[str],
     by: Sequence[str] = (),
     name: str = "run_id",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Number the maximal runs of adjacent rows with equal ``keys``.
 

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.operators.scan import DEFAULT_CHUNK_ROWS, label_runs, ordered_scan
+from loomstat.operators.scan import label_runs, ordered_scan
 
 # The two measurements that make a temperature range.
 TEMPERATURE_ELEMENTS = ("TMAX", "TMIN")
@@ -58,7 +58,7 @@ def pair_in_order(
     obs: DataFrame,
     order: Sequence[str] = ("seq",),
     by: Sequence[str] = STATION_DAY,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Pair each TMIN with the latest earlier TMAX of its station-day.
 
@@ -280,7 +280,7 @@ def station_day_records_contiguous(
     obs: DataFrame,
     order: Sequence[str] = ("seq",),
     within: Sequence[str] = ("file",),
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Nest only adjacent rows of the same station-day within a file.
 
@@ -368,7 +368,7 @@ FROM ({contiguous_pairs_sql()}) GROUP BY obs_date
 """
 
 
-def duplicate_reading_runs(obs: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def duplicate_reading_runs(obs: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Readings re-sent back to back within a station-day.
 
     Runs of adjacent rows (in ``seq`` order) with equal element and value,
@@ -415,7 +415,7 @@ FROM (SELECT count(*)::BIGINT AS n FROM observations GROUP BY station, obs_date)
 
 
 def file_order_pairs(lines: DataFrame, order: Sequence[str] = ("line_no",), within: Sequence[str] = ("file",),
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int | None = None) -> DataFrame:
     """Pairs by one scan state per file, as a line-by-line mapper forms them.
 
     The state is the latest exact TMAX line of the file (station, date and

@@ -171,3 +171,14 @@ def test_pairs_straddling_an_input_split_are_lost(spark):
     assert pairs(21) == 1
     assert pairs(20) == 0
     assert sorted(r.split for r in input_splits(lines, 20).collect()) == [0, 1]
+
+
+def test_chunk_size_can_come_from_the_session(spark):
+    obs = observations(spark, data_dir())
+    whole = W.pair_in_order(obs).toPandas()
+    spark.conf.set("spark.loomstat.chunkRows", "7")
+    try:
+        split = W.pair_in_order(obs).toPandas()
+    finally:
+        spark.conf.unset("spark.loomstat.chunkRows")
+    frames_equal(split, whole)
