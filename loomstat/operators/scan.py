@@ -94,6 +94,7 @@ def ordered_scan(
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, tuple[Column, bool]] | None = None,
     chunk_rows: int | None = None,
+    maxes: Mapping[str, tuple[Column, bool]] | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within each ``by`` key.
 
@@ -101,10 +102,11 @@ def ordered_scan(
     rows at or before the current one, it receives.  ``lasts`` maps a new
     column to ``(expression, inclusive)``: the latest non-null value of the
     expression at or before (``inclusive``) or strictly before the current
-    row.  ``order`` must be unique within a key.
+    row.  ``maxes`` works the same way for the running maximum.  ``order``
+    must be unique within a key.
     """
     by, order = list(by), list(order)
-    sums, lasts = dict(sums or {}), dict(lasts or {})
+    sums, lasts, maxes = dict(sums or {}), dict(lasts or {}), dict(maxes or {})
     if not by:
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
     chunked, chunk_cols = assign_chunks(df, by, order, chunk_rows)
@@ -119,6 +121,10 @@ def ordered_scan(
         local = local.withColumn(f"_v_{name}", expr).withColumn(
             f"_l_{name}", F.last(f"_v_{name}", ignorenulls=True).over(inclusive if incl else exclusive)
         )
+    for name, (expr, incl) in maxes.items():
+        local = local.withColumn(f"_v_{name}", expr).withColumn(
+            f"_l_{name}", F.max(f"_v_{name}").over(inclusive if incl else exclusive)
+        )
 
     # One row per chunk of a hot key: its total, or its latest non-null value.
     # Other keys are a single chunk and need no carry.
@@ -128,10 +134,12 @@ def ordered_scan(
         F.max(F.when(F.col(f"_v_{n}").isNotNull(), F.struct(*stamp, F.col(f"_v_{n}").alias("_val")))).alias(f"_t_{n}")
         for n in lasts
     ]
+    chunk_aggs += [F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes]
     chunks = local.where(F.col("_hot")).groupBy(*part).agg(*chunk_aggs)
     before = Window.partitionBy(*by).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in sums]
     carry_cols += [F.last(f"_t_{n}._val", ignorenulls=True).over(before).alias(f"_c_{n}") for n in lasts]
+    carry_cols += [F.max(f"_t_{n}").over(before).alias(f"_c_{n}") for n in maxes]
     carry = chunks.select(*part, *carry_cols)
 
     out = _join_carry(local, carry, part, len(chunk_cols))
@@ -139,7 +147,9 @@ def ordered_scan(
         out = out.withColumn(n, F.col(f"_l_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
     for n in lasts:
         out = out.withColumn(n, F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")))
-    helpers = [f"_{k}_{n}" for n in [*sums, *lasts] for k in ("v", "l", "c")]
+    for n in maxes:
+        out = out.withColumn(n, F.greatest(F.col(f"_l_{n}"), F.col(f"_c_{n}")))
+    helpers = [f"_{k}_{n}" for n in [*sums, *lasts, *maxes] for k in ("v", "l", "c")]
     return out.drop(*helpers, *chunk_cols, "_all", "_hot")
 
 

@@ -470,3 +470,37 @@ FROM (SELECT station, obs_date,
       FROM observations GROUP BY station, obs_date)
 GROUP BY station
 """
+
+
+def late_readings(obs: DataFrame, order: Sequence[str] = ("seq",), chunk_rows: int | None = None) -> DataFrame:
+    """Station-days whose readings arrive after the station already sent a later date.
+
+    A reading is late when its obs_date is below the largest obs_date among
+    the station's earlier rows in load order (dates compare as stored
+    strings).  One row per station-day with late readings:
+    (station, obs_date, n_late, first_late_seq, newest_before), where
+    ``newest_before`` is the newest date sent before its first late reading.
+    Such station-days are the ones a stream must still fold into old dates.
+    """
+    order = list(order)
+    rows = obs.select("station", "obs_date", *order)
+    scanned = ordered_scan(rows, ["station"], order, maxes={"_newest": (F.col("obs_date"), False)}, chunk_rows=chunk_rows)
+    late = scanned.where(F.col("obs_date") < F.col("_newest"))
+    first = F.min(F.struct(*[F.col(o) for o in order], F.col("_newest").alias("_n")))
+    grouped = late.groupBy(*STATION_DAY).agg(F.count(F.lit(1)).alias("n_late"), first.alias("_first"))
+    return grouped.select(
+        *STATION_DAY,
+        "n_late",
+        *[F.col(f"_first.{o}").alias(f"first_late_{o}") for o in order],
+        F.col("_first._n").alias("newest_before"),
+    )
+
+
+LATE_READINGS_SQL = """
+SELECT station, obs_date, count(*)::BIGINT AS n_late, min(seq) AS first_late_seq, arg_min(newest, seq) AS newest_before
+FROM (SELECT station, obs_date, seq,
+             max(obs_date) OVER (PARTITION BY station ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM observations)
+WHERE obs_date < newest
+GROUP BY station, obs_date
+"""

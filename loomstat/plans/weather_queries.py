@@ -141,6 +141,11 @@ def station_element_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return W.station_element_coverage(observations(spark, folder))
 
 
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days sent after the station had already sent a later date."""
+    return W.late_readings(observations(spark, folder))
+
+
 def readings_per_record_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many station-days carry each number of readings."""
     return W.readings_per_record_histogram(observations(spark, folder))

@@ -47,6 +47,7 @@ CASES = [
     (wq.duplicate_reading_runs, W.DUPLICATE_READING_RUNS_SQL),
     (wq.readings_per_record_histogram, W.READINGS_PER_RECORD_HISTOGRAM_SQL),
     (wq.station_element_coverage, W.STATION_ELEMENT_COVERAGE_SQL),
+    (wq.late_readings, W.LATE_READINGS_SQL),
     (wq.value_histogram, wq.VALUE_HISTOGRAM_SQL),
     (wq.weighted_mean, wq.WEIGHTED_MEAN_SQL),
     (wq.sort_by_key, O.SORT_BY_KEY_SQL),

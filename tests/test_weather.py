@@ -182,3 +182,8 @@ def test_chunk_size_can_come_from_the_session(spark):
     finally:
         spark.conf.unset("spark.loomstat.chunkRows")
     frames_equal(split, whole)
+
+
+def test_late_readings_with_chunked_stations(spark):
+    obs = observations(spark, data_dir())
+    frames_equal(W.late_readings(obs, chunk_rows=50).toPandas(), W.late_readings(obs).toPandas())
