@@ -35,18 +35,27 @@ def chunk_size(df: DataFrame, chunk_rows: int | None) -> int:
 
 
 def assign_chunks(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], chunk_rows: int | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    chunk_rows: int | None = None,
+    bucket_by: str | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Add chunk columns that cut hot keys into ordered pieces.
 
     Returns the frame and the names of the chunk columns.  Ordering rows by
     ``(*by, *chunk columns)`` agrees with ordering them by ``(*by, *order)``.
     A boolean ``_hot`` column marks the rows of cut keys; every other key is
-    one chunk.
+    one chunk.  Ranges are cut on the last order column, or on ``bucket_by``:
+    a numeric column that never decreases along ``order`` (for a text order,
+    a number made from its first characters).
     """
     by, order = list(by), list(order)
     chunk_rows = chunk_size(df, chunk_rows)
-    last, prefix = order[-1], order[:-1]
+    if bucket_by is not None:
+        last, prefix = bucket_by, []
+    else:
+        last, prefix = order[-1], order[:-1]
     hot = (
         df.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("_rows"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
@@ -95,6 +104,7 @@ def ordered_scan(
     lasts: Mapping[str, tuple[Column, bool]] | None = None,
     chunk_rows: int | None = None,
     maxes: Mapping[str, tuple[Column, bool]] | None = None,
+    bucket_by: str | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within each ``by`` key.
 
@@ -103,13 +113,13 @@ def ordered_scan(
     column to ``(expression, inclusive)``: the latest non-null value of the
     expression at or before (``inclusive``) or strictly before the current
     row.  ``maxes`` works the same way for the running maximum.  ``order``
-    must be unique within a key.
+    must be unique within a key; ``bucket_by`` is passed to ``assign_chunks``.
     """
     by, order = list(by), list(order)
     sums, lasts, maxes = dict(sums or {}), dict(lasts or {}), dict(maxes or {})
     if not by:
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
-    chunked, chunk_cols = assign_chunks(df, by, order, chunk_rows)
+    chunked, chunk_cols = assign_chunks(df, by, order, chunk_rows, bucket_by)
     part = by + chunk_cols
     inclusive = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exclusive = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import (
@@ -22,6 +22,7 @@ from loomstat.functions.text import (
     lowercase_words,
     stripped_words,
 )
+from loomstat.operators.scan import ordered_scan
 
 # DuckDB spelling of the patterns in loomstat.functions.text.
 _DUCK_STRIP = "'[^a-zA-Z ' || chr(13) || chr(10) || ']'"
@@ -209,33 +210,36 @@ SELECT letter, n, n / sum(n) OVER () AS frequency FROM ({LETTER_COUNT_SQL})
 """
 
 
-def running_vocabulary_by_length(df: DataFrame, text: str = "text", prefix_len: int = 3) -> DataFrame:
+def word_code(word: str = "word", letters: int = 8) -> Column:
+    """A number that never decreases in byte order of lower-case ASCII words.
+
+    The first ``letters`` letters are read as base-27 digits (a = 1 ... z = 26,
+    0 past the end of the word), so a shorter prefix sorts first.
+    """
+    w = F.col(word)
+    code = F.lit(0).cast("bigint")
+    for i in range(1, letters + 1):
+        digit = F.when(F.length(w) >= i, F.ascii(F.substring(w, i, 1)) - 96).otherwise(0)
+        code = code + digit.cast("bigint") * F.lit(27 ** (letters - i))
+    return code
+
+
+def running_vocabulary_by_length(df: DataFrame, text: str = "text", chunk_rows: int | None = None) -> DataFrame:
     """Growth of the vocabulary-by-length histogram: (word, word_len, n_so_far).
 
     Distinct words are taken in ascending byte order; ``n_so_far`` counts
     the distinct words of the same length that sort at or before the word.
-
-    A single length can hold a large share of the vocabulary, so the running
-    count is not one window per length.  Words are split further by their
-    first ``prefix_len`` letters: a small table of per-(length, prefix)
-    counts gives each prefix its offset, and the row number inside each
-    (length, prefix) group is added to it.  Prefix order agrees with word
-    order, so the result is the same as one window per length.
+    It is a running count per length (``loomstat.operators.scan``), so a
+    length that holds much of the vocabulary is cut into chunks by
+    ``word_code`` instead of being counted in one task.
     """
     words = vocabulary(df, text).select(
-        "word",
-        F.length("word").cast("int").alias("word_len"),
-        F.substring("word", 1, prefix_len).alias("_prefix"),
+        "word", F.length("word").cast("int").alias("word_len"), word_code("word").alias("_code")
     )
-    per_prefix = words.groupBy("word_len", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("word_len").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_prefix.select(
-        "word_len", "_prefix", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    counted = ordered_scan(
+        words, ["word_len"], ["word"], sums={"_n": F.lit(1).cast("bigint")}, chunk_rows=chunk_rows, bucket_by="_code"
     )
-    local = F.row_number().over(Window.partitionBy("word_len", "_prefix").orderBy("word"))
-    ranked = words.withColumn("_local", local)
-    joined = ranked.join(offsets, ["word_len", "_prefix"])
-    return joined.select("word", "word_len", (F.col("_offset") + F.col("_local")).cast("bigint").alias("n_so_far"))
+    return counted.select("word", "word_len", F.col("_n").cast("bigint").alias("n_so_far"))
 
 
 RUNNING_VOCABULARY_BY_LENGTH_SQL = f"""

@@ -74,7 +74,7 @@ def test_running_vocabulary_ends_at_the_histogram(spark):
     from loomstat.plans.tables import text_lines
 
     df = text_lines(spark, data_dir())
-    trace = X.running_vocabulary_by_length(df, prefix_len=1)
+    trace = X.running_vocabulary_by_length(df)
     tops = as_dict(trace.groupBy("word_len").agg(F.max("n_so_far").alias("m")), "word_len", "m")
     hist = {k: v for k, v in as_dict(X.vocabulary_by_length(df), "word_len", "n_words").items() if v}
     assert tops == hist
@@ -134,3 +134,18 @@ def test_frequent_words_report_every_heavy_word_and_no_light_one(spark):
             assert w not in found
     for w, est in found.items():
         assert abs(est - counts[w]) <= 0.001 * total
+
+
+def test_running_vocabulary_with_lengths_cut_into_chunks(spark):
+    from conftest import frames_equal
+    from loomstat.plans.tables import text_lines
+
+    df = text_lines(spark, data_dir())
+    frames_equal(X.running_vocabulary_by_length(df, chunk_rows=40).toPandas(), X.running_vocabulary_by_length(df).toPandas())
+
+
+def test_word_code_follows_byte_order(spark):
+    words = ["a", "aa", "ab", "abcdefghij", "abcdefghik", "b", "zz", "zzzzzzzzz"]
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    codes = [r.c for r in df.select(X.word_code("word").alias("c")).collect()]
+    assert codes == sorted(codes)
