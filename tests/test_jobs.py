@@ -130,6 +130,7 @@ def test_ingest_job_writes_every_line_to_one_of_two_tables(spark, scratch_dir):
 
 def test_command_line_exit_codes(spark, scratch_dir):
     src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
-    write(src, "a.txt", "x\n")
-    os.makedirs(out)
-    assert cli_main(["word_count", src, out]) == 1
+    write(src, "a.txt", "x y x\n")
+    assert cli_main(["letter_count", src, out]) == 0
+    assert output_lines(out) == ["x\t2", "y\t1"]
+    assert cli_main(["letter_count", src, out]) == 1
