@@ -187,3 +187,11 @@ def test_chunk_size_can_come_from_the_session(spark):
 def test_late_readings_with_chunked_stations(spark):
     obs = observations(spark, data_dir())
     frames_equal(W.late_readings(obs, chunk_rows=50).toPandas(), W.late_readings(obs).toPandas())
+
+
+def test_late_readings_on_a_small_example(spark):
+    # Made-up load order: 0102 first, then 0101 twice around a 0103.
+    rows = [(1, "S", "20130102"), (2, "S", "20130101"), (3, "S", "20130103"), (4, "S", "20130101"), (5, "T", "20130101")]
+    obs = spark.createDataFrame(rows, "seq bigint, station string, obs_date string")
+    got = [tuple(r) for r in W.late_readings(obs).collect()]
+    assert got == [("S", "20130101", 2, 2, "20130102")]
