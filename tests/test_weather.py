@@ -195,3 +195,15 @@ def test_late_readings_on_a_small_example(spark):
     obs = spark.createDataFrame(rows, "seq bigint, station string, obs_date string")
     got = [tuple(r) for r in W.late_readings(obs).collect()]
     assert got == [("S", "20130101", 2, 2, "20130102")]
+
+
+def test_element_coverage_on_a_small_example(spark):
+    # Made-up days: both elements, TMAX only, TMIN with a null value, PRCP only.
+    rows = [
+        ("S", "20130101", "TMAX", 10.0), ("S", "20130101", "TMIN", 1.0),
+        ("S", "20130102", "TMAX", 12.0),
+        ("S", "20130103", "TMIN", None),
+        ("S", "20130104", "PRCP", 3.0),
+    ]
+    obs = spark.createDataFrame(rows, "station string, obs_date string, element string, value double")
+    assert [tuple(r) for r in W.station_element_coverage(obs).collect()] == [("S", 4, 2, 1, 1)]
