@@ -77,27 +77,49 @@ def signatures(elements: np.ndarray, similarity: float) -> tuple[np.ndarray, lis
     return np.concatenate(found).view(np.int64), slack
 
 
+def _is_alone(size: int, similarity: float) -> bool:
+    """True if no other set can be similar: one element more or less would already be too many."""
+    return not size or size / (size + 1) < similarity
+
+
+def _key(elements: np.ndarray) -> bytes:
+    return hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
+
+
 def _profiles(docs: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Per document: size and hash of its set, sketch, and signatures if any other set can be similar."""
+    """Per document: size and hash of its set and, if another set can be similar, sketch and how many unused parts it can bear."""
+    def profile(text: str) -> tuple:
+        s = shingles(text, n)
+        if _is_alone(len(s), similarity):
+            return len(s), _key(s) if len(s) else None, None, None, None
+        return len(s), _key(s), sketch(s), *signatures(s, similarity)[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int32()]
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                rows = []
-                for text in part.column(1).to_pylist():
-                    s = shingles(text or "", n)
-                    # A similar but different set differs in one element at least.
-                    alone = not len(s) or len(s) / (len(s) + 1) < similarity
-                    marks, slack = (None, [0, 0]) if alone else signatures(s, similarity)
-                    key = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                    rows.append((len(s), key, None if alone else sketch(s), *slack, marks))
-                sizes, keys, bits, even, odd, marks = zip(*rows)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bits, pa.list_(pa.int64())),
-                    pa.array(even, pa.int32()), pa.array(odd, pa.int32()), pa.array(marks, pa.list_(pa.int64())),
-                ], ["id", "size", "set_key", "sketch", "slack_even", "slack_odd", "marks"])
-
-    return docs.mapInArrow(run, "id long, size long, set_key binary, sketch array<long>, slack_even int, slack_odd int, marks array<long>")
+            if batch.num_rows:
+                columns = zip(*[profile(t or "") for t in batch.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *map(pa.array, columns, types)], ["id", "size", "set_key", "sketch", "slack_even", "slack_odd"]
+                )
+
+    return docs.mapInArrow(run, "id long, size long, set_key binary, sketch array<long>, slack_even int, slack_odd int")
+
+
+def _marks(docs: DataFrame, n: int, similarity: float) -> DataFrame:
+    """(mark, set_hash) for every signature of every set; equal sets in one task give one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for text in batch.column(1).to_pylist():
+                s = shingles(text or "", n)
+                if not _is_alone(len(s), similarity) and (key := _key(s)) not in seen:
+                    seen.add(key)
+                    marks = signatures(s, similarity)[0]
+                    owner = np.full(len(marks), int.from_bytes(key[:8], "big", signed=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(owner)], ["mark", "set_hash"])
+
+    return docs.mapInArrow(run, "mark long, set_hash long")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
@@ -166,10 +188,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     every = _profiles(docs, n, percent / 100).checkpoint()
     classes = every.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
-    profiles = every.where("marks is not null").join(classes.select(F.col("first_id").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
+    firsts = classes.select("set_key", F.col("first_id").alias("id"))
+    profiles = every.where("sketch is not null").join(firsts, ["id", "set_key"], "left_semi").checkpoint()
 
-    met = F.count("*").over(Window.partitionBy("mark"))
-    groups = profiles.select("id", F.explode("marks").alias("mark")).withColumn("met", met).where("met > 1").checkpoint()
+    same = Window.partitionBy("mark")
+    shared = (
+        _marks(docs, n, percent / 100)
+        .withColumns({"least": F.min("set_hash").over(same), "most": F.max("set_hash").over(same)}).where("least <> most").select("mark", "set_hash").distinct()
+    )
+    set_hash = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
+    groups = shared.join(firsts.withColumn("set_hash", set_hash), "set_hash").withColumn("met", F.count("*").over(same)).select("mark", "id", "met").checkpoint()
     unused = groups.where(F.col("met") > CROWD).groupBy("id").agg(F.count_if(F.expr("mark & 1 = 0")).alias("even"), F.count_if(F.expr("mark & 1 = 1")).alias("odd"))
     crowded = profiles.join(unused, "id", "left").where("coalesce(even, 0) > slack_even or coalesce(odd, 0) > slack_odd").select("id")
     members = groups.where(F.col("met") <= CROWD).select("mark", "id").union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
