@@ -15,7 +15,7 @@ shares of a similar pair overlap.
 
 Sets that met are compared by a small sketch of which the number of unequal bits never
 exceeds the number of unequal n-grams, and what remains exactly.  Within a
-group of sets that met, the first is compared with all; further pairs are only
+group of sets that met, the first few are compared with all; further pairs are only
 compared if their sets are not connected yet.
 """
 
@@ -38,6 +38,8 @@ ship_with_tasks(__name__)
 
 CROWD = 24
 SKETCH_WORDS = 16
+#: So many members of each group are compared with all others before the first look at what is connected.
+PIVOTS = 4
 
 
 def shingles(text: str, n: int) -> np.ndarray:
@@ -167,12 +169,24 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, perce
 
 
 def _rare_shingle_groups(docs: DataFrame, crowded: DataFrame, n: int, percent: int) -> DataFrame:
-    """(mark, id): each crowded set under its rarest n-grams, as many as it can have without a similar set having one of them."""
+    """(mark, id, size, after): each crowded set under its rarest n-grams, one more than a similar set can lack.
+
+    `after` is the number of its n-grams from this one on, in the order of rarity.
+    """
     rows = _sets(docs, crowded, n).select("id", F.size("elements").alias("size"), F.explode("elements").alias("mark")).checkpoint()
     uses = rows.groupBy("mark").agg(F.count("*").alias("uses"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "mark"))
     leading = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    return rows.join(uses, "mark").withColumn("rank", rank).where((F.col("rank") <= leading) & (F.col("uses") > 1)).select("mark", "id")
+    return rows.join(uses, "mark").withColumn("rank", rank).where((F.col("rank") <= leading) & (F.col("uses") > 1)).select("mark", "id", "size", (F.col("size") - F.col("rank") + 1).alias("after"))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """For two members of a group: whether what can still be common is enough.
+
+    At the first n-gram that two sets share, in the order of rarity, all common ones lie from there on.
+    """
+    common = F.least("after", "other_after")
+    return _similar(common, F.col("size"), F.col("other_size"), percent)
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,9 +201,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     every = _profiles(docs, n, percent / 100).checkpoint()
-    classes = every.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
-    firsts = classes.select("set_key", F.col("first_id").alias("id"))
-    profiles = every.where("sketch is not null").join(firsts, ["id", "set_key"], "left_semi").checkpoint()
+    classes = every.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"), F.max("size").alias("size"), F.count("*").alias("copies")).checkpoint()
+    firsts = classes.select("set_key", F.col("first_id").alias("id"), "size")
+    profiles = every.where("sketch is not null").join(firsts.drop("size"), ["id", "set_key"], "left_semi").checkpoint()
 
     same = Window.partitionBy("mark")
     shared = (
@@ -197,25 +211,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         .withColumns({"least": F.min("set_hash").over(same), "most": F.max("set_hash").over(same)}).where("least <> most").select("mark", "set_hash").distinct()
     )
     set_hash = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
-    groups = shared.join(firsts.withColumn("set_hash", set_hash), "set_hash").withColumn("met", F.count("*").over(same)).select("mark", "id", "met").checkpoint()
+    groups = shared.join(firsts.withColumn("set_hash", set_hash), "set_hash").withColumn("met", F.count("*").over(same)).select("mark", "id", "size", "met").checkpoint()
     unused = groups.where(F.col("met") > CROWD).groupBy("id").agg(F.count_if(F.expr("mark & 1 = 0")).alias("even"), F.count_if(F.expr("mark & 1 = 1")).alias("odd"))
     crowded = profiles.join(unused, "id", "left").where("coalesce(even, 0) > slack_even or coalesce(odd, 0) > slack_odd").select("id")
-    members = groups.where(F.col("met") <= CROWD).select("mark", "id").union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
+    members = groups.where(F.col("met") <= CROWD).select("mark", "id", "size", F.col("size").alias("after")).union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
 
-    first = members.groupBy("mark").agg(F.min("id").alias("a"))
-    links = _links(members.join(first, "mark").where("id <> a").select("a", F.col("id").alias("b")), profiles, docs, n, percent)
+    other = [F.col(c).alias(f"other_{c}" if c != "id" else "other") for c in ("id", "size", "after")]
+    order = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
+    first = members.withColumn("order", order).where(F.col("order") <= PIVOTS).select("mark", *other)
+    pairs = members.join(first, "mark").where((F.col("id") > F.col("other")) & _may_be_similar(percent))
+    links = _links(pairs.select(F.col("other").alias("a"), F.col("id").alias("b")), profiles, docs, n, percent)
     labels = connected_components(links)
 
     # Pairs in different components: one of the two is outside the group's largest component.
-    placed = members.join(labels, F.col("id") == F.col("node"), "left").select("mark", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.join(labels, F.col("id") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "id").alias("component"))
     main = placed.groupBy("mark", "component").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = placed.join(main.where("parts > 1"), "mark").checkpoint()
-    outside = mixed.where("component <> main").select("mark", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = mixed.join(outside, "mark").where("component <> other_component and (component = main or id < other)")
+    outside = mixed.where("component <> main").select("mark", *other, F.col("component").alias("other_component"))
+    pairs = mixed.join(outside, "mark").where(F.expr("component <> other_component and (component = main or id < other)") & _may_be_similar(percent))
     more = _links(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), profiles, docs, n, percent)
     labels = connected_components(links.union(more))
 
     return (
-        every.join(classes, "set_key", "left").join(labels, F.col("first_id") == F.col("node"), "left")
+        every.join(classes.drop("size"), "set_key", "left").join(labels, F.col("first_id") == F.col("node"), "left")
         .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "id").alias("component_id"), F.coalesce("copies", F.lit(1)).alias("copies"))
     )
