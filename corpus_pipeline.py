@@ -7,7 +7,6 @@ of the documents.  Null texts count as empty ones.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from loomstat.llm import decontaminate, jaccard_join, piece_codec, quality_class
 from loomstat.llm.batches import filter_texts, rewrite_texts
 from loomstat.llm.queries import piece_model, table
 from loomstat.llm.secret_scan import redact
+from loomstat.sources.fs import checkpoint_folder
 from loomstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages in order; each result is written to the checkpoint folder and read again by the next stage."""
-    kept = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"corpus-{uuid.uuid4()}")
+    kept = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES[:-1]):
         path = f"{kept}/{number}"

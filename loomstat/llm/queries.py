@@ -14,6 +14,7 @@ from loomstat.llm import (
 )
 from loomstat.llm.batches import map_texts
 from loomstat.llm.secret_scan import KINDS, find_secrets, listed
+from loomstat.sources.fs import checkpoint_folder
 from loomstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and position of each document; the slot map is stored in the checkpoint folder."""
-    maps = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"slot-map-{uuid.uuid4()}")
+    maps = f"{checkpoint_folder(spark)}/slot-map-{uuid.uuid4()}"
     placed = sharding.shard_documents(table(spark, folder, "documents"), maps)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
