@@ -3,9 +3,9 @@
 ``orderBy`` range-partitions and sorts in parallel.  Numbering the sorted
 rows needs each partition's offset: a table of per-partition row counts (one
 row per partition, so its size is bounded by the partition count) gives the
-offsets, and each row adds its index within the partition.  Both sides read
-the same sorted shuffle output, so the numbering is consistent; a final
-sort on ``pos`` makes the returned order explicit.
+offsets, and each row adds its index within the partition.  Counts and rows
+must come from the very same sort, which two scans of one plan do not promise,
+so the sorted rows are stored once with ``checkpoint()`` and both read that.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 def sort_by_key(df: DataFrame, keys: Sequence[str], pos: str = "pos") -> DataFrame:
     """All rows in ascending ``keys`` order with a 1-based position column.
 
+    Needs a checkpoint folder, whatever the size of ``df``.
     Duplicates are kept; rows with equal keys take consecutive positions in
     an unspecified order.  Strings compare by their UTF-8 bytes.
     """
@@ -30,6 +31,7 @@ def sort_by_key(df: DataFrame, keys: Sequence[str], pos: str = "pos") -> DataFra
         tied.orderBy(*keys, "_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 4_000_000
 # Session setting that overrides the default chunk size for every operator.
@@ -34,6 +35,18 @@ def chunk_size(df: DataFrame, chunk_rows: int | None) -> int:
     return int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
 
 
+def order_number(df: DataFrame, column: str) -> Column:
+    """A number that never decreases along ``column``, whatever its type; texts count by their first six bytes."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp"))
+    if isinstance(kind, T.DateType):
+        return F.unix_date(column)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("bigint")
+    return F.col(column)
+
+
 def assign_chunks(
     df: DataFrame,
     by: Sequence[str],
@@ -53,9 +66,9 @@ def assign_chunks(
     by, order = list(by), list(order)
     chunk_rows = chunk_size(df, chunk_rows)
     if bucket_by is not None:
-        last, prefix = bucket_by, []
+        last, prefix = F.col(bucket_by), []
     else:
-        last, prefix = order[-1], order[:-1]
+        last, prefix = order_number(df, order[-1]), order[:-1]
     hot = (
         df.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("_rows"), F.min(last).alias("_lo"), F.max(last).alias("_hi"))
@@ -69,7 +82,7 @@ def assign_chunks(
     tagged = df.join(F.broadcast(hot), by, "left").withColumn("_hot", F.col("_lo").isNotNull())
     is_hot = F.col("_hot")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    bucket = F.floor((F.col(last) - F.col("_lo")).cast("double") * F.col("_parts") / width)
+    bucket = F.floor((last - F.col("_lo")).cast("double") * F.col("_parts") / width)
     chunk_cols = []
     for i, p in enumerate(prefix):
         tagged = tagged.withColumn(f"_chunk{i}", F.when(is_hot, F.col(p)))

@@ -2,7 +2,9 @@
 
 Each job refuses to start when its output folder exists, raises on failure
 (the command line turns that into exit code 1) and returns the DataFrame it
-wrote, so callers can inspect it without reading the files back.
+wrote, so callers can inspect it without reading the files back.  Results are
+computed once: they are stored with ``checkpoint()``, and files are written from
+there, so the session needs a checkpoint folder.
 
 Weather jobs read headerless CSV files; ``(file, line_no)`` of each line is
 its load order.  Text jobs read every line of every file in the folder.
@@ -52,7 +54,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str, out: Te
     """Write ``word<TAB>n`` for every case-sensitive word, in byte order of word."""
     _refuse_existing(spark, output_dir)
     start = time.monotonic()
-    counts = X.word_count(read_text_lines(spark, input_dir))
+    counts = X.word_count(read_text_lines(spark, input_dir)).checkpoint()
     write_kv_text(counts, output_dir, ["word"], "n")
     print(f"elapsed: {time.monotonic() - start:.3f} s", file=out)
     return counts
@@ -61,7 +63,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str, out: Te
 def vocabulary_by_length_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``word_len<TAB>n_words`` for lengths 0 to 99 and any longer length seen."""
     _refuse_existing(spark, output_dir)
-    hist = X.vocabulary_by_length(read_text_lines(spark, input_dir))
+    hist = X.vocabulary_by_length(read_text_lines(spark, input_dir)).checkpoint()
     write_kv_text(hist, output_dir, ["word_len"], "n_words")
     return hist
 
@@ -69,7 +71,7 @@ def vocabulary_by_length_job(spark: SparkSession, input_dir: str, output_dir: st
 def vocabulary_by_length_trace_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``word_len<TAB>n_so_far`` per distinct word, in byte order of word."""
     _refuse_existing(spark, output_dir)
-    trace = X.running_vocabulary_by_length(read_text_lines(spark, input_dir))
+    trace = X.running_vocabulary_by_length(read_text_lines(spark, input_dir)).checkpoint()
     write_kv_text(trace, output_dir, ["word_len"], "n_so_far", order=["word"])
     return trace
 
@@ -77,7 +79,7 @@ def vocabulary_by_length_trace_job(spark: SparkSession, input_dir: str, output_d
 def letter_count_job(spark: SparkSession, input_dir: str, output_dir: str, out: TextIO = sys.stdout) -> DataFrame:
     """Write ``letter<TAB>n`` in letter order and print each letter's frequency."""
     _refuse_existing(spark, output_dir)
-    freq = X.letter_frequency(read_text_lines(spark, input_dir))
+    freq = X.letter_frequency(read_text_lines(spark, input_dir)).checkpoint()
     write_kv_text(freq, output_dir, ["letter"], "n")
     _print_lines(freq.orderBy("letter").select(kv_line(["letter"], "frequency")), out)
     return freq
@@ -113,7 +115,7 @@ def station_daily_range_job(
     """
     _refuse_existing(spark, output_dir)
     obs = _observations(spark, input_dir, on_malformed)
-    ranges = W.station_daily_range(obs, station, order=LINE_ORDER)
+    ranges = W.station_daily_range(obs, station, order=LINE_ORDER).checkpoint()
     write_sequence_file(ranges, output_dir, "obs_date", "temp_range")
     stored = read_sequence_file(spark, output_dir, "obs_date string, temp_range double")
     _print_lines(stored.select(kv_line(["obs_date"], "temp_range")), out)
@@ -125,7 +127,7 @@ def worldwide_daily_mean_range_job(
 ) -> DataFrame:
     """Daily mean range over all stations as a (date, mean) SequenceFile, read back and printed."""
     _refuse_existing(spark, output_dir)
-    daily = W.daily_mean_range(_observations(spark, input_dir, on_malformed), order=LINE_ORDER)
+    daily = W.daily_mean_range(_observations(spark, input_dir, on_malformed), order=LINE_ORDER).checkpoint()
     write_sequence_file(daily.orderBy("obs_date"), output_dir, "obs_date", "mean_range")
     stored = read_sequence_file(spark, output_dir, "obs_date string, mean_range double")
     _print_lines(stored.select(kv_line(["obs_date"], "mean_range")), out)
@@ -138,7 +140,7 @@ def worldwide_daily_mean_range_records_job(
     """Daily mean range from station-day records, written as ``yyyyMMdd<TAB>mean``."""
     _refuse_existing(spark, output_dir)
     records = W.station_day_records(_observations(spark, input_dir, on_malformed), order=LINE_ORDER)
-    daily = W.records_mean_range(records)
+    daily = W.records_mean_range(records).checkpoint()
     write_kv_text(daily, output_dir, ["obs_date"], "mean_range")
     return daily
 
@@ -153,7 +155,7 @@ def continent_daily_mean_range_job(
     _refuse_existing(spark, output_dir)
     obs = _observations(spark, input_dir, on_malformed)
     stations = spark.read.parquet(stations_path)
-    result = W.continent_daily_mean_range(obs, stations, order=LINE_ORDER)
+    result = W.continent_daily_mean_range(obs, stations, order=LINE_ORDER).checkpoint()
     write_kv_text(result, output_dir, ["continent", "obs_date"], "mean_range")
     return result
 

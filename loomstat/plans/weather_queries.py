@@ -223,51 +223,17 @@ GROUP BY file, run_id
 """
 
 
-# Default input split size of the line-by-line job: one HDFS block.
-DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+def file_order_daily_mean_range_float32(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily means from one pairing state per file, with ranges and means in 32-bit floats.
 
+    Lines that cannot be parsed are dropped.  Output: (obs_date, mean_range float, n_pairs).
+    """
+    parsed = parse_weather_lines(weather_lines(spark, folder), on_malformed="drop")
+    return W.mean_range(W.file_order_pairs(parsed), ("obs_date",), float32=True)
 
-def input_splits(lines: DataFrame, split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
-    """Add ``split``: the input split of each line, as a line-record reader assigns it.
 
-    A line's first byte is at the running sum of the UTF-8 lengths (plus a
-    line feed each) of the lines before it.  A split of ``split_bytes``
-    reads every line that starts after its first byte and at or before its
-    last one, so a line starting at byte ``s > 0`` falls in split
-    ``ceil(s / split_bytes) - 1``.
-    """
-    size = F.octet_length("line") + F.lit(1)
-    ends = ordered_scan(lines, ["file"], ["line_no"], sums={"_end": size})
-    start = F.col("_end") - size
-    split = F.when(start == 0, F.lit(0)).otherwise(F.ceil(start / F.lit(split_bytes)) - 1)
-    return ends.withColumn("split", split.cast("bigint")).drop("_end")
-
-
-def split_faithful_daily_mean_range(
-    spark: SparkSession, folder: str, split_bytes: int = DEFAULT_SPLIT_BYTES
-) -> DataFrame:
-    """Daily means as the line-by-line MapReduce job computes them, bit for bit.
-
-    Each input split keeps one pairing state (the latest TMAX line), so a
-    pair whose lines straddle a split boundary is lost; ranges and means use
-    32-bit floats.  Lines the job could not parse are dropped.
-    Output: (obs_date, mean_range float, n_pairs).
-    """
-    lines = input_splits(weather_lines(spark, folder), split_bytes)
-    parsed = parse_weather_lines(lines, on_malformed="drop", keep=("file", "line_no", "split"))
-    pairs = W.file_order_pairs(parsed, order=("line_no",), within=("file", "split"))
-    return W.mean_range(pairs, ("obs_date",), float32=True)
-
-
-SPLIT_FAITHFUL_DAILY_MEAN_RANGE_SQL = f"""
-WITH o AS (
-  SELECT *, sum(strlen(line) + 1) OVER (PARTITION BY file ORDER BY line_no
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - (strlen(line) + 1) AS start
-  FROM weather_lines
-), s AS (
-  SELECT file || chr(0) || (CASE WHEN start = 0 THEN 0 ELSE ceil(start / {DEFAULT_SPLIT_BYTES}) - 1 END)::VARCHAR AS file,
-         line_no, line FROM o
-), p AS ({READ_OBSERVATIONS_SQL.replace("FROM weather_lines", "FROM s")}),
+FILE_ORDER_DAILY_MEAN_RANGE_FLOAT32_SQL = f"""
+WITH p AS ({READ_OBSERVATIONS_SQL}),
 t AS (SELECT * FROM p WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL),
 m AS (SELECT *, max(CASE WHEN element = 'TMAX' THEN line_no END)
                 OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s_line

@@ -38,6 +38,11 @@ def write_kv_text(
 
 
 def read_kv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Written lines, one row each: (line)."""
+    return spark.read.text(path).toDF("line")
+
+
+def read_ordered_kv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Written lines in file order, with their global position: (pos, line)."""
     numbered = read_numbered_lines(spark, path, "line")
     return sort_by_key(numbered, ["file", "line_no"]).select("pos", "line")

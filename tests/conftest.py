@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB comparisons.
+"""Shared fixtures: one local Spark session.
 
 The folder that holds the ``sf0.001``, ``sf0.01`` and ``sf0.1`` test tables
 comes from the ``TEST_DATA_DIR`` environment variable.
@@ -6,21 +6,16 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import duckdb
-import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import Row, SparkSession
-
-TABLES = ("observations", "weather_lines", "stations", "text_lines", "uniform_draws")
+from pyspark.sql import SparkSession
 
+from table_checks import data_dir
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+TABLES = ("observations", "weather_lines", "stations", "text_lines", "uniform_draws")
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +33,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
@@ -61,47 +56,3 @@ def duck():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="loomstat-run-")
-
-
-def _canon(v):
-    """Nested values (arrays of structs) as comparable text."""
-    if isinstance(v, (list, np.ndarray)):
-        return "[" + ", ".join(_canon(x) for x in v) + "]"
-    if isinstance(v, (tuple, Row)):
-        return "(" + ", ".join(_canon(x) for x in v) + ")"
-    if isinstance(v, dict):
-        return "(" + ", ".join(_canon(x) for x in v.values()) + ")"
-    if isinstance(v, float):
-        return "null" if math.isnan(v) else repr(float(v))
-    return "null" if v is None else repr(v)
-
-
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    df = df.copy()
-    for c in df.columns:
-        if df[c].dtype == object and any(isinstance(v, (list, tuple, np.ndarray, dict, Row)) for v in df[c]):
-            df[c] = df[c].map(_canon)
-    return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
-
-
-def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    """Same multiset of rows; floats compared with a relative tolerance."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    a, e = _normalise(actual), _normalise(expected)
-    for c in a.columns:
-        av, ev = a[c].tolist(), e[c].tolist()
-        for i, (x, y) in enumerate(zip(av, ev)):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or (isinstance(x, float) and math.isnan(x)):
-                    assert (x is None or math.isnan(x)) and (y is None or math.isnan(y)), (c, i, x, y)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (c, i, x, y)
-            else:
-                assert x == y, (c, i, x, y)
-
-
-def assert_matches_sql(df, duck, sql: str, rel: float = 1e-9) -> None:
-    actual = df.toPandas()
-    expected = duck.sql(sql).df()
-    frames_equal(actual, expected, rel)

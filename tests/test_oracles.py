@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from loomstat.operators import order as O
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
@@ -54,7 +54,7 @@ CASES = [
     (wq.read_observations, S.READ_OBSERVATIONS_SQL),
     (wq.quarantine_weather_lines, S.QUARANTINE_WEATHER_LINES_SQL),
     (wq.file_order_daily_mean_range, wq.FILE_ORDER_DAILY_MEAN_RANGE_SQL),
-    (wq.split_faithful_daily_mean_range, wq.SPLIT_FAITHFUL_DAILY_MEAN_RANGE_SQL),
+    (wq.file_order_daily_mean_range_float32, wq.FILE_ORDER_DAILY_MEAN_RANGE_FLOAT32_SQL),
     (sq.first_crossing, sq.FIRST_CROSSING_SQL),
     (sq.threshold_runs, sq.THRESHOLD_RUNS_SQL),
     (sq.trial_length_histogram, sq.TRIAL_LENGTH_HISTOGRAM_SQL),

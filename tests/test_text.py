@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from loomstat.operators import text as X
 
 # Made-up lines, one for each tokenizer rule: punctuation, apostrophe, hyphen,
@@ -137,7 +137,7 @@ def test_frequent_words_report_every_heavy_word_and_no_light_one(spark):
 
 
 def test_running_vocabulary_with_lengths_cut_into_chunks(spark):
-    from conftest import frames_equal
+    from table_checks import frames_equal
     from loomstat.plans.tables import text_lines
 
     df = text_lines(spark, data_dir())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, frames_equal
+from table_checks import data_dir, frames_equal
 from loomstat.operators import weather as W
 from loomstat.plans.tables import observations
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
@@ -156,23 +156,6 @@ def test_histogram_of_readings_adds_up_to_the_rows(spark):
     assert hist.agg(F.sum(F.col("value") * F.col("freq"))).first()[0] == obs.count()
 
 
-def test_pairs_straddling_an_input_split_are_lost(spark):
-    from loomstat.plans.weather_queries import input_splits
-
-    # Made-up file: each line is 20 bytes plus its line feed.
-    rows = [("f", 1, "S1,20130101,TMAX,100"), ("f", 2, "S1,20130101,TMIN,040")]
-    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
-
-    def pairs(split_bytes):
-        split = input_splits(lines, split_bytes)
-        parsed = parse_weather_lines(split, "drop", keep=("file", "line_no", "split"))
-        return W.file_order_pairs(parsed, within=("file", "split")).count()
-
-    assert pairs(21) == 1
-    assert pairs(20) == 0
-    assert sorted(r.split for r in input_splits(lines, 20).collect()) == [0, 1]
-
-
 def test_chunk_size_can_come_from_the_session(spark):
     obs = observations(spark, data_dir())
     whole = W.pair_in_order(obs).toPandas()
