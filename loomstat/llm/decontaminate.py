@@ -29,7 +29,7 @@ UNITS = (
     "month months year years dollar dollars cent cents euro euros percent degree degrees mph kmh watt watts volt volts"
 ).split()
 NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
-#: Fewest words of a run that are not placeholders; with fewer, lists of numbers would match each other.
+#: Fewest different words of a run besides placeholders; with fewer, lists of numbers would match each other.
 LITERAL = 6
 #: The filter that documents are checked against before the join has this many bits, whatever the size of the benchmark.
 FILTER_BITS = 22
@@ -98,7 +98,7 @@ def _windows(texts: DataFrame, size: int, bits: np.ndarray | None) -> DataFrame:
         for at in keep.tolist():
             run = slice(at, at + size)
             slot = words[run] <= NAME
-            if slot.sum() <= max(len(slot) - LITERAL, 0):
+            if len(np.unique(words[run][~slot])) >= min(LITERAL, len(slot)):
                 yield at, hashes[at].astype(np.int64), values[run][slot].astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

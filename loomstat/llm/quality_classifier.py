@@ -71,8 +71,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(-(total / max(n, 1) + self.bias))))
 
 
-def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 12, batch: int = 32, rate: float = 4.0, seed: int = 7) -> QualityModel:
-    """Fit embeddings and softmax layer by stochastic gradient descent with momentum-free, linearly falling steps."""
+def train(texts: list[str], labels: list[int], dim: int = 8, steps: int = 600, batch: int = 32, rate: float = 4.0, seed: int = 7) -> QualityModel:
+    """Fit embeddings and softmax layer by `steps` steps of stochastic gradient descent of linearly falling size."""
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 1 / dim, (1 << BUCKET_BITS, dim)).astype(np.float32)
     layer, bias = np.zeros((dim, 2), np.float32), np.zeros(2, np.float32)
@@ -82,12 +82,12 @@ def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 12, b
         docs.append(np.unique(np.concatenate(rows), return_counts=True) if rows else (np.zeros(0, np.int32), np.zeros(0)))
     weights = [(counts / max(counts.sum(), 1)).astype(np.float32) for _, counts in docs]
     target = np.eye(2, dtype=np.float32)[np.asarray(labels, int)]
-    steps, done = epochs * -(-len(docs) // batch), 0
-    for _ in range(epochs):
+    done = 0
+    while done < steps and docs:
         order = rng.permutation(len(docs))
         for at in range(0, len(docs), batch):
             chosen = order[at : at + batch]
-            step = rate * (1 - done / steps)
+            step = rate * max(1 - done / steps, 0)
             done += 1
             means = np.stack([weights[i] @ table[docs[i][0]] for i in chosen])
             logits = means @ layer + bias
