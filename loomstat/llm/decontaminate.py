@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.llm.bits import may_hold, value_filter
 from loomstat.llm.words import window_hashes, word_hashes
 from loomstat.tasks import ship_with_tasks
 
@@ -31,8 +32,6 @@ UNITS = (
 NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
 #: Fewest different words of a run besides placeholders; with fewer, lists of numbers would match each other.
 LITERAL = 6
-#: The filter that documents are checked against before the join has this many bits, whatever the size of the benchmark.
-FILTER_BITS = 22
 
 
 class Templates(NamedTuple):
@@ -93,8 +92,7 @@ def _windows(texts: DataFrame, size: int, bits: np.ndarray | None) -> DataFrame:
         if bits is None:
             keep = np.arange(len(hashes))
         else:
-            bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
-            keep = np.flatnonzero((bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+            keep = np.flatnonzero(may_hold(bits, hashes))
         for at in keep.tolist():
             run = slice(at, at + size)
             slot = words[run] <= NAME
@@ -128,12 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: st
     item or document that is repeated is reported once.  Needs a checkpoint folder.
     """
     items = _windows(benchmark.select("item_id", "text"), size, None).distinct().checkpoint()
-    bit = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = items.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, int((window & {(1 << FILTER_BITS) - 1}) & 63))").alias("bit"))
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
-        bits[row["word"]] = row["bits"] & (2**64 - 1)
-
+    bits = value_filter(items.select("window"))
     found = _windows(docs.select(id_col, text_col), size, bits)
     items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstat.llm.bits import may_hold, value_filter
 from loomstat.llm.components import connected_components
 from loomstat.llm.words import mix, window_hashes, word_bounds, word_hashes
 from loomstat.tasks import ship_with_tasks
@@ -125,15 +126,21 @@ def _marks(docs: DataFrame, n: int, similarity: float) -> DataFrame:
 
 
 def _sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """(id, elements) of the given documents."""
+    """(id, elements) of the given documents, and of some others.
+
+    Joining on `ids` would move every text over the network, so tasks sort out texts by a filter of fixed size.
+    """
+    bits = value_filter(ids)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
+                part = part.filter(pa.array(may_hold(bits, part.column(0).to_numpy(zero_copy_only=False))))
                 found = [shingles(t or "", n).view(np.int64) for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "elements"])
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, elements array<long>")
+    return docs.mapInArrow(run, "id long, elements array<long>")
 
 
 def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
