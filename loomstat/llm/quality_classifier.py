@@ -72,7 +72,12 @@ class QualityModel:
 
 
 def train(texts: list[str], labels: list[int], dim: int = 8, steps: int = 600, batch: int = 32, rate: float = 4.0, seed: int = 7) -> QualityModel:
-    """Fit embeddings and softmax layer by `steps` steps of stochastic gradient descent of linearly falling size."""
+    """Fit embeddings and softmax layer by `steps` steps of stochastic gradient descent of linearly falling size.
+
+    Without any text there is nothing to hold against a document, so the model gives every text the score 1.
+    """
+    if not texts:
+        return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.inf)
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 1 / dim, (1 << BUCKET_BITS, dim)).astype(np.float32)
     layer, bias = np.zeros((dim, 2), np.float32), np.zeros(2, np.float32)
@@ -83,7 +88,7 @@ def train(texts: list[str], labels: list[int], dim: int = 8, steps: int = 600, b
     weights = [(counts / max(counts.sum(), 1)).astype(np.float32) for _, counts in docs]
     target = np.eye(2, dtype=np.float32)[np.asarray(labels, int)]
     done = 0
-    while done < steps and docs:
+    while done < steps:
         order = rng.permutation(len(docs))
         for at in range(0, len(docs), batch):
             chosen = order[at : at + batch]

@@ -102,3 +102,12 @@ def test_pipeline_keeps_clean_documents(spark, scratch_dir):
     assert sorted(kept) == [*range(60), 100, 103]
     assert re.search(r"\[SECRET\] end$", kept[103])
     assert corpus_pipeline.run(spark, scratch_dir).count() == len(kept)
+
+
+def test_pipeline_keeps_rows_without_id_and_all_rows_without_labels(spark, scratch_dir):
+    rows = [(None, "one two three four five six"), (None, "seven eight nine ten eleven twelve"), (None, None), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, scratch_dir).count() == len(rows)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted((i or 0, t or "") for i, t in [*rows[:4], rows[6]])
