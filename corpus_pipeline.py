@@ -31,9 +31,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 of their runs of five words, keep the one with the smallest id."""
+    """Of documents linked by a similarity of 0.8 of their runs of five words, keep the one with the smallest id.
+
+    Of rows that share an id one stays.  Rows without an id cannot be told apart, so all of them stay.
+    """
     groups = jaccard_join.similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    firsts = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return firsts.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
