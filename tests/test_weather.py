@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir, frames_equal
 from loomstat.operators import weather as W
+from loomstat.operators.scan import label_runs
 from loomstat.plans.tables import observations
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 
@@ -190,3 +191,44 @@ def test_element_coverage_on_a_small_example(spark):
     ]
     obs = spark.createDataFrame(rows, "station string, obs_date string, element string, value double")
     assert [tuple(r) for r in W.station_element_coverage(obs).collect()] == [("S", 4, 2, 1, 1)]
+
+
+def test_station_filter_matches_exactly(spark):
+    names = ["A1", "a1", "A1 ", " A1", "A10", None, "A1"]
+    df = spark.createDataFrame(list(enumerate(names)), "seq bigint, station string")
+    assert sorted(r.seq for r in W.filter_station(df, "A1").collect()) == [0, 6]
+
+
+def test_element_filter_matches_exactly_and_keeps_null_values(spark):
+    rows = [(0, "TMAX", 1), (1, "tmax", 1), (2, "TMIN", None), (3, "TMINX", 1), (4, None, 1), (5, "PRCP", 1)]
+    df = spark.createDataFrame(rows, "seq bigint, element string, value int")
+    assert sorted(r.seq for r in W.filter_elements(df).collect()) == [0, 2]
+    assert [r.seq for r in W.filter_elements(df, ["PRCP"]).collect()] == [5]
+
+
+@pytest.mark.parametrize("chunk_rows", [None, 2])
+def test_runs_of_adjacent_equal_rows(spark, chunk_rows):
+    # The same key again after another one opens a new run, and so does null; nulls continue each other.
+    keys = ["a", "a", "b", "a", None, None, "a", "a", "a"]
+    df = spark.createDataFrame([(g, i, k) for g in ("x", "y") for i, k in enumerate(keys)], "g string, seq bigint, k string")
+    rows = label_runs(df, ["k"], ["seq"], ["g"], chunk_rows=chunk_rows).orderBy("g", "seq").collect()
+    assert [r.run_id for r in rows] == [1, 1, 2, 3, 4, 4, 5, 5, 5] * 2
+
+
+@pytest.mark.parametrize("chunk_rows", [None, 2])
+def test_duplicate_runs_on_a_small_example(spark, chunk_rows):
+    # Made-up readings: three in a row, an interrupted repeat, repeated nulls, a repeat on the next day.
+    readings = [("d1", "TMAX", 5), ("d1", "TMAX", 5), ("d1", "TMAX", 5), ("d1", "TMIN", 5), ("d1", "TMAX", 5), ("d1", "PRCP", None), ("d1", "PRCP", None), ("d2", "PRCP", None)]
+    df = spark.createDataFrame([(i, "S", *r) for i, r in enumerate(readings)], "seq bigint, station string, obs_date string, element string, value int")
+    got = sorted(tuple(r) for r in W.duplicate_reading_runs(df, chunk_rows).collect())
+    assert got == [("S", "d1", 0, "TMAX", 5, 3), ("S", "d1", 5, "PRCP", None, 2)]
+
+
+def test_contiguous_records_on_a_small_example(spark):
+    # A station-day that another one interrupts gives two records.
+    readings = [("A", "d1", "TMAX", 1), ("A", "d1", "TMIN", 2), ("B", "d1", "TMAX", 3), ("A", "d1", "PRCP", 4), ("A", "d2", "TMAX", 5)]
+    df = spark.createDataFrame([("f", i, *r) for i, r in enumerate(readings)], "file string, seq bigint, station string, obs_date string, element string, value int")
+    got = W.station_day_records_contiguous(df).orderBy("first_seq").collect()
+    assert [(r.first_seq, r.station, r.obs_date, [x.value for x in r.readings]) for r in got] == [
+        (0, "A", "d1", [1, 2]), (2, "B", "d1", [3]), (3, "A", "d1", [4]), (4, "A", "d2", [5]),
+    ]
