@@ -303,3 +303,27 @@ def approx_frequent_words(
     return items.where(F.col("_t.count") >= (min_share - slack) * F.col("_total")).select(
         F.col("_t.item").alias("word"), F.col("_t.count").cast("bigint").alias("n_est")
     )
+
+
+def distinctive_words(df: DataFrame, text: str = "text", by: str = "file", top: int = 10) -> DataFrame:
+    """The ``top`` words that best tell each file from the others: (file, rank, word, n, score).
+
+    A word scores its occurrences in the file times the logarithm of all files over the
+    files that hold it, to six decimals.  Ties go to the word that sorts first, and
+    words that all files hold are left out.
+    """
+    counts = lowercase_word_count(df, text, [by])
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    files = counts.agg(F.count_distinct(by)).scalar()
+    scored = counts.join(holders, "word").withColumn("files", files).where("holders < files")
+    scored = scored.withColumn("score", F.round(F.col("n") * F.log(F.col("files") / F.col("holders")), 6))
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(by, "rank", "word", "n", "score")
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS (SELECT file, word, count(*) AS n FROM (SELECT file, unnest({_DUCK_LOWER}) AS word FROM text_lines) GROUP BY ALL),
+s AS (SELECT file, word, n, round(n * ln((SELECT count(DISTINCT file) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY score DESC, word)::INT AS rank, word, n, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

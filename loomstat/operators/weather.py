@@ -215,11 +215,14 @@ FROM ({PAIR_BY_KEY_SQL}) GROUP BY obs_date
 
 
 def continent_daily_mean_range(
-    obs: DataFrame, stations: DataFrame, order: Sequence[str] = ("seq",)
+    obs: DataFrame, stations: DataFrame, order: Sequence[str] = ("seq",), pairing: str = "in_order"
 ) -> DataFrame:
-    """Mean range per continent and date: (continent, obs_date, mean_range, n_pairs)."""
-    pairs = attach_continent(pair_in_order(obs, order), stations)
-    return mean_range(pairs, ("continent", "obs_date"))
+    """Mean range per continent and date: (continent, obs_date, mean_range, n_pairs).
+
+    ``pairing`` is ``"in_order"`` (default, needs ``order``) or ``"by_key"``.
+    """
+    pairs = pair_in_order(obs, order) if pairing == "in_order" else pair_by_key(obs)
+    return mean_range(attach_continent(pairs, stations), ("continent", "obs_date"))
 
 
 CONTINENT_DAILY_MEAN_RANGE_SQL = f"""
@@ -229,6 +232,12 @@ JOIN (SELECT DISTINCT station, continent FROM stations WHERE continent IS NOT NU
 GROUP BY s.continent, p.obs_date
 """
 
+CONTINENT_DAILY_MEAN_RANGE_BY_KEY_SQL = f"""
+SELECT continent, obs_date, sum(tmax - tmin) / (10.0 * count(*)) AS mean_range, count(*)::BIGINT AS n_pairs
+FROM ({PAIR_BY_KEY_SQL}) JOIN (SELECT DISTINCT station, continent FROM stations WHERE continent IS NOT NULL) USING (station)
+GROUP BY continent, obs_date
+"""
+
 
 def station_mean_range(obs: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Mean range of each station over all its pairs: (station, mean_range, n_pairs)."""

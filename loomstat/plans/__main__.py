@@ -43,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("euler_estimate")
     s.add_argument("draws")
     s.add_argument("scratch_dir")
+    s = sub.add_parser("monthly_climate")
+    s.add_argument("observations")
+    s.add_argument("output_dir")
+    s = sub.add_parser("reading_history")
+    s.add_argument("observations")
+    s.add_argument("output_dir")
+    s.add_argument("--history", help="folder of the history to add to")
     return p
 
 
@@ -68,6 +75,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.observation_ingest_job(spark, args.input_dir, args.typed_dir, args.quarantine_dir)
     elif j == "euler_estimate":
         jobs.euler_estimate_job(spark, args.draws, args.scratch_dir)
+    elif j == "monthly_climate":
+        jobs.monthly_climate_job(spark, args.observations, args.output_dir)
+    elif j == "reading_history":
+        jobs.reading_history_job(spark, args.observations, args.output_dir, args.history)
 
 
 def main(argv: list[str] | None = None) -> int:

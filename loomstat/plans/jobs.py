@@ -19,6 +19,7 @@ from typing import TextIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.operators import climate as C
 from loomstat.operators import series as S
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
@@ -198,3 +199,18 @@ def euler_estimate_job(
     print(f"estimate: {row['estimate']}", file=out)
     print(f"elapsed: {time.monotonic() - start:.3f} s", file=out)
     return result
+
+
+def monthly_climate_job(spark: SparkSession, observations: str, output_dir: str) -> DataFrame:
+    """Write the monthly climate of each station, from a Parquet table of observations, as Parquet."""
+    _refuse_existing(spark, output_dir)
+    C.monthly_climate(spark.read.parquet(observations)).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
+def reading_history_job(spark: SparkSession, observations: str, output_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Write the history of every reading as Parquet: that of ``history_dir``, if given, with a delivery of observations added."""
+    _refuse_existing(spark, output_dir)
+    history = spark.read.parquet(history_dir) if history_dir else None
+    C.reading_history(spark.read.parquet(observations), history).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)

@@ -37,6 +37,11 @@ def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return T.word_count(text_lines(spark, folder), by=["file"])
 
 
+def distinctive_words_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each file from the rest of the corpus."""
+    return T.distinctive_words(text_lines(spark, folder))
+
+
 def lowercase_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-case word."""
     return T.lowercase_word_count(text_lines(spark, folder))

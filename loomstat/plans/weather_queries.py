@@ -93,6 +93,11 @@ def continent_daily_mean_range(spark: SparkSession, folder: str) -> DataFrame:
     return W.continent_daily_mean_range(observations(spark, folder), stations(spark, folder))
 
 
+def continent_daily_mean_range_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean range per continent and date from order-free pairs, for tables without a row order."""
+    return W.continent_daily_mean_range(observations(spark, folder), stations(spark, folder), pairing="by_key")
+
+
 def station_mean_range(spark: SparkSession, folder: str) -> DataFrame:
     """Mean range of each station over the whole period."""
     return W.station_mean_range(observations(spark, folder))

@@ -45,8 +45,8 @@ def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9
         av, ev = a[c].tolist(), e[c].tolist()
         for i, (x, y) in enumerate(zip(av, ev)):
             if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or (isinstance(x, float) and math.isnan(x)):
-                    assert (x is None or math.isnan(x)) and (y is None or math.isnan(y)), (c, i, x, y)
+                if pd.isna(x) or pd.isna(y):
+                    assert pd.isna(x) and pd.isna(y), (c, i, x, y)
                 else:
                     assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (c, i, x, y)
             else:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_matches_sql, data_dir
+from loomstat.operators import climate as C
 from loomstat.operators import order as O
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
+from loomstat.plans import climate_queries as cq
 from loomstat.plans import series_queries as sq
 from loomstat.plans import text_queries as tq
 from loomstat.plans import weather_queries as wq
@@ -39,7 +41,13 @@ CASES = [
     (wq.daily_mean_range_by_key, W.DAILY_MEAN_RANGE_BY_KEY_SQL),
     (wq.daily_mean_range_nested, W.DAILY_MEAN_RANGE_SQL),
     (wq.continent_daily_mean_range, W.CONTINENT_DAILY_MEAN_RANGE_SQL),
+    (wq.continent_daily_mean_range_by_key, W.CONTINENT_DAILY_MEAN_RANGE_BY_KEY_SQL),
     (wq.station_mean_range, W.STATION_MEAN_RANGE_SQL),
+    (cq.heat_waves, C.HEAT_WAVES_SQL),
+    (cq.neighbour_comparison, C.NEIGHBOUR_COMPARISON_SQL),
+    (cq.degree_day_spells, cq.DEGREE_DAY_SPELLS_SQL),
+    (sq.stream_quality_check, sq.STREAM_QUALITY_CHECK_SQL),
+    (tq.distinctive_words_by_file, X.DISTINCTIVE_WORDS_SQL),
     (wq.station_day_records, wq.STATION_DAY_RECORDS_SQL),
     (wq.station_day_records_contiguous, wq.STATION_DAY_RECORDS_CONTIGUOUS_SQL),
     (wq.contiguous_records_daily_mean_range, W.CONTIGUOUS_RECORDS_DAILY_MEAN_RANGE_SQL),
