@@ -2,14 +2,14 @@
 
 Texts are reduced to templates: numbers, units after numbers, and names become
 placeholders, and other words are lower-cased.  Documents and benchmark items are joined on hashes of
-runs of template words.  A template match is a question with new parameters
-only if the parameters correspond: wherever the item repeats a value, the
+runs of words as they stand, which find copies, and on hashes of runs of template words.  A template match
+is a question with new parameters only if the parameters correspond: wherever the item repeats a value, the
 document must repeat one too, and different values must stay different.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ UNITS = (
     "month months year years dollar dollars cent cents euro euros percent degree degrees mph kmh watt watts volt volts"
 ).split()
 NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
-#: Fewest different words of a run besides placeholders; with fewer, lists of numbers would match each other.
+#: Fewest different words besides placeholders in a run with other values; with fewer, lists of numbers would match each other.
 LITERAL = 6
 
 
@@ -77,35 +77,61 @@ def templates(text: str, units: np.ndarray) -> Templates:
     return Templates(words, values)
 
 
-def _windows(texts: DataFrame, size: int, bits: np.ndarray | None) -> DataFrame:
-    """(id, place, window, slots) of each run of `size` template words, or of all words of a shorter text.
+def _changeable(found: Templates, size: int, bits: np.ndarray | None = None) -> Iterator[tuple]:
+    """(place, window, slots) of each run of `size` words that may occur with other values; `slots` are its own."""
+    words, values = found
+    hashes = window_hashes(words, size)
+    keep = hashes != window_hashes(values, size)
+    if bits is not None:
+        keep &= may_hold(bits, hashes)
+    for at in np.flatnonzero(keep).tolist():
+        run = slice(at, at + size)
+        slot = words[run] <= NAME
+        if len(np.unique(words[run][~slot])) >= LITERAL:
+            yield at, hashes[at].astype(np.int64), values[run][slot].astype(np.int64)
 
-    `slots` are the values behind the run's placeholders.  With `bits`, only runs
-    that may occur in the benchmark are returned.  Without, each text is also
-    read as it looks inside a sentence, where its first word may pass for a name.
+
+def _item_windows(size: int) -> Callable[[str], Iterator[tuple]]:
+    """All runs of `size` words of an item, or all its words if it has fewer; runs of words as they stand have no slots.
+
+    Each item is also read as it looks inside a sentence, where its first word may pass for a name.
     """
     units = _unit_hashes()
 
     def find(text: str) -> Iterator[tuple]:
-        words, values = templates(text, units)
-        hashes = window_hashes(words, size)
-        if bits is None:
-            keep = np.arange(len(hashes))
-        else:
-            keep = np.flatnonzero(may_hold(bits, hashes))
-        for at in keep.tolist():
-            run = slice(at, at + size)
-            slot = words[run] <= NAME
-            if len(np.unique(words[run][~slot])) >= min(LITERAL, len(slot)):
-                yield at, hashes[at].astype(np.int64), values[run][slot].astype(np.int64)
+        found = templates(text, units)
+        n = min(size, len(found.words))
+        if n:
+            yield from ((at, window, []) for at, window in enumerate(window_hashes(found.values, n).astype(np.int64)))
+            yield from _changeable(found, n)
+            yield from ((0, *rest) for at, *rest in _changeable(templates(f"a {text}", units), n) if at == 1)
+
+    return find
+
+
+def _document_windows(size: int, bits: np.ndarray) -> Callable[[str], Iterator[tuple]]:
+    """The runs of a document that may occur in the benchmark; a run of words as they stand is given once, without its place."""
+    units = _unit_hashes()
+
+    def find(text: str) -> Iterator[tuple]:
+        found = templates(text, units)
+        n = min(size, len(found.words))
+        if n:
+            hashes = window_hashes(found.values, n)
+            yield from ((None, window, []) for window in np.unique(hashes[may_hold(bits, hashes)]).astype(np.int64))
+            yield from _changeable(found, n, bits)
+
+    return find
+
+
+def _windows(texts: DataFrame, find: Callable[[str], Iterable[tuple]]) -> DataFrame:
+    """(id, place, window, slots) of each run that `find` returns for the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = list(find(text or ""))
-                if bits is None:
-                    found += [(at - 1, *rest) for at, *rest in find(f"a {text or ''}") if at == 1]
                 rows += found
                 ids += [key] * len(found)
             places, hashes, slots = zip(*rows) if rows else ((), (), ())
@@ -125,9 +151,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: st
     against documents of no more words.  Null and empty texts match nothing; an
     item or document that is repeated is reported once.  Needs a checkpoint folder.
     """
-    items = _windows(benchmark.select("item_id", "text"), size, None).distinct().checkpoint()
+    items = _windows(benchmark.select("item_id", "text"), _item_windows(size)).distinct().checkpoint()
     bits = value_filter(items.select("window"))
-    found = _windows(docs.select(id_col, text_col), size, bits)
+    found = _windows(docs.select(id_col, text_col), _document_windows(size, bits))
     items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     return (
