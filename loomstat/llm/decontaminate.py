@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers, units after numbers, and names become
 placeholders, and other words are lower-cased.  Documents and benchmark items are joined on hashes of
 runs of words as they stand, which find copies, and on hashes of runs of template words.  A template match
 is a question with new parameters only if the parameters correspond: wherever the item repeats a value, the
-document must repeat one too, and different values must stay different.
+document must repeat one too.  Different values may become equal.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.bits import may_hold, value_filter
@@ -125,22 +125,22 @@ def _document_windows(size: int, bits: np.ndarray) -> Callable[[str], Iterator[t
 
 
 def _windows(texts: DataFrame, find: Callable[[str], Iterable[tuple]]) -> DataFrame:
-    """(id, place, window, slots) of each run that `find` returns for the texts."""
+    """(id, version, place, window, slots) of each run that `find` returns for the texts; `version` tells texts with one id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ids, versions, rows = [], [], []
+            for key, text, version in zip(*(c.to_pylist() for c in batch.columns)):
                 found = list(find(text or ""))
                 rows += found
                 ids += [key] * len(found)
+                versions += [version] * len(found)
             places, hashes, slots = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(hashes, pa.int64()), pa.array(slots, pa.list_(pa.int64()))],
-                ["id", "place", "window", "slots"],
-            )
+            numbers = [pa.array(c, pa.int64()) for c in (ids, versions, places, hashes)]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(slots, pa.list_(pa.int64()))], ["id", "version", "place", "window", "slots"])
 
-    return texts.mapInArrow(run, "id long, place long, window long, slots array<long>")
+    versioned = texts.select("*", F.xxhash64(texts.columns[1]))
+    return versioned.mapInArrow(run, "id long, version long, place long, window long, slots array<long>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,17 +154,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: st
     items = _windows(benchmark.select("item_id", "text"), _item_windows(size)).distinct().checkpoint()
     bits = value_filter(items.select("window"))
     found = _windows(docs.select(id_col, text_col), _document_windows(size, bits))
-    items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
+    items = items.select("window", *(F.col(c).alias(f"item_{c}") for c in ("id", "version", "place", "slots")))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    # Copies have no shift and no slots, so they always pass; runs with other values are judged with those that follow without a gap.
+    aligned = ["id", "version", "item_id", "item_version", "shift"]
+    rank = F.dense_rank().over(Window.partitionBy(*aligned).orderBy("item_place"))
     return (
         found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
-        .select("id", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), F.explode_outer(pairs).alias("pair"))
-        .groupBy("id", "item_id", "shift")
-        .agg(
-            F.collect_set("item_place").alias("places"), F.count_distinct("pair").alias("pairs"),
-            F.count_distinct("pair.item").alias("item_values"), F.count_distinct("pair.doc").alias("doc_values"),
-        )
-        .where("pairs = item_values and pairs = doc_values")
+        .withColumn("shift", F.col("place") - F.col("item_place"))
+        .select(*aligned, "item_place", (F.col("item_place") - rank).alias("stretch"), F.explode_outer(pairs).alias("pair"))
+        .groupBy(*aligned, "stretch")
+        .agg(F.collect_set("item_place").alias("places"), F.count_distinct("pair").alias("pairs"), F.count_distinct("pair.item").alias("item_values"))
+        .where("pairs = item_values")
         .groupBy(F.col("id").alias(id_col), "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_windows"))
     )
