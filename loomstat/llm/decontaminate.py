@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstat.llm.batches import map_texts
 from loomstat.llm.bits import may_hold, value_filter
 from loomstat.llm.words import window_hashes, word_hashes
 from loomstat.tasks import ship_with_tasks
@@ -109,14 +110,23 @@ def _item_windows(size: int) -> Callable[[str], Iterator[tuple]]:
     return find
 
 
-def _document_windows(size: int, bits: np.ndarray) -> Callable[[str], Iterator[tuple]]:
-    """The runs of a document that may occur in the benchmark; a run of words as they stand is given once, without its place."""
+def _short_lengths(benchmark: DataFrame, size: int) -> list[int]:
+    """The different numbers of words, below `size`, that items have."""
+    def start():
+        units = _unit_hashes()
+        return lambda texts: [(len(templates(t, units).words),) for t in texts]
+
+    lengths = map_texts(benchmark, start, {"length": "int"}, "item_id").where(F.col("length").between(1, size - 1))
+    return sorted(r["length"] for r in lengths.select("length").distinct().collect())
+
+
+def _document_windows(sizes: list[int], bits: np.ndarray) -> Callable[[str], Iterator[tuple]]:
+    """The runs of a document, of each of the `sizes`, that may occur in the benchmark; a run of words as they stand is given once, without its place."""
     units = _unit_hashes()
 
     def find(text: str) -> Iterator[tuple]:
         found = templates(text, units)
-        n = min(size, len(found.words))
-        if n:
+        for n in (n for n in sizes if n <= len(found.words)):
             hashes = window_hashes(found.values, n)
             yield from ((None, window, []) for window in np.unique(hashes[may_hold(bits, hashes)]).astype(np.int64))
             yield from _changeable(found, n, bits)
@@ -148,12 +158,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: st
 
     `n_windows` counts the places of the item where a run of `size` words begins
     that the document shares.  Items with fewer words are matched as a whole,
-    against documents of no more words.  Null and empty texts match nothing; an
-    item or document that is repeated is reported once.  Needs a checkpoint folder.
+    anywhere in a document; an item of one word is in every document with that word.
+    Null and empty texts match nothing; an item or document that is repeated is
+    reported once.  Needs a checkpoint folder.
     """
     items = _windows(benchmark.select("item_id", "text"), _item_windows(size)).distinct().checkpoint()
     bits = value_filter(items.select("window"))
-    found = _windows(docs.select(id_col, text_col), _document_windows(size, bits))
+    found = _windows(docs.select(id_col, text_col), _document_windows([*_short_lengths(benchmark, size), size], bits))
     items = items.select("window", *(F.col(c).alias(f"item_{c}") for c in ("id", "version", "place", "slots")))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     # Copies have no shift and no slots, so they always pass; runs with other values are judged with those that follow without a gap.
