@@ -4,7 +4,7 @@ Known forms (assignments to names like ``password``, access key ids, long hex
 strings) are found by pattern.  Other keys show by their randomness: a window
 slides over each long unbroken string, and where the Shannon entropy of the
 characters in the window exceeds the limit of the string's character class,
-the string is reported.
+the string is reported.  A long part between its signs counts too, so that a name before a key does not hide it.
 """
 
 from __future__ import annotations
@@ -27,10 +27,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
+PART = re.compile(rf"[A-Za-z0-9]{{{WINDOW},}}")
 #: Character classes of candidate strings, narrowest first, with the entropy in bits per character that a window must exceed.
+#: Of random strings of 20 characters, 97% or more exceed the limits for hex digits and for one letter case with digits (also base32);
+#: ordinary identifiers of these classes are rare.  Ordinary long numbers are as random as keys, so their limit is near the most possible.
 CLASSES = (
     (re.compile(r"[0-9]+"), 3.3),
-    (re.compile(r"[0-9a-fA-F]+"), 3.4),
+    (re.compile(r"[0-9a-fA-F]+"), 2.85),
+    (re.compile(r"(?=.*[0-9])(?:[a-z0-9]+|[A-Z0-9]+)=*"), 3.35),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+"), 3.8),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+"), 4.0),
 )
@@ -75,16 +79,20 @@ def highest_entropy(text: str) -> float:
     return math.log2(WINDOW) - least / WINDOW if least < math.inf else 0.0
 
 
+def looks_random(text: str) -> bool:
+    limit = next((limit for chars, limit in CLASSES if chars.fullmatch(text)), None)
+    return limit is not None and not ALLOWED.fullmatch(text) and highest_entropy(text) > limit
+
+
 def find_secrets(text: str) -> list[Span]:
     """Spans by start, then in the order of KINDS.  An entropy span never overlaps one of a known form."""
     found = [Span("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        limit = next((limit for chars, limit in CLASSES if chars.fullmatch(m[0])), None)
-        if limit is None or ALLOWED.fullmatch(m[0]) or any(s.start < m.end() and m.start() < s.end for s in found):
+        if any(s.start < m.end() and m.start() < s.end for s in found):
             continue
-        if highest_entropy(m[0]) > limit:
+        if looks_random(m[0]) or any(looks_random(part) for part in PART.findall(m[0]) if part != m[0]):
             found.append(Span("entropy", *m.span()))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
