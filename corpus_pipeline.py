@@ -24,6 +24,11 @@ ship_with_tasks(__name__)
 THRESHOLD = 0.7
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """`docs` with a hash of id and text, as an id may stand for several texts."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labels of these documents, rejects."""
     model = quality_classifier.fit(docs, table(spark, folder, "labels"))
@@ -33,17 +38,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 of their runs of five words, keep the one with the smallest id.
 
-    Of rows that share an id one stays.  Rows without an id cannot be told apart, so all of them stay.
+    Of rows that share id and text one stays.  Rows without an id cannot be told apart, so all of them stay.
     """
-    groups = jaccard_join.similar_documents(docs, n=5, percent=80)
-    firsts = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    return firsts.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    keyed = _with_row_key(docs.where("doc_id is not null"))
+    groups = jaccard_join.similar_documents(keyed, n=5, percent=80, id_col="row_key")
+    first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("row_key")
+    firsts = groups.select("row_key", "component_id").distinct().join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first)
+    kept = keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold benchmark questions."""
-    leaks = decontaminate.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_row_key(docs)
+    leaks = decontaminate.find_leaks(keyed, table(spark, folder, "benchmark"), id_col="row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -111,3 +111,15 @@ def test_pipeline_keeps_rows_without_id_and_all_rows_without_labels(spark, scrat
     assert corpus_pipeline.keep_good_quality(spark, docs, scratch_dir).count() == len(rows)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted((i or 0, t or "") for i, t in [*rows[:4], rows[6]])
+
+
+def test_pipeline_keeps_different_texts_that_share_an_id(spark, scratch_dir):
+    question = "how many small boats left the quiet harbour early on the first cold morning of winter"
+    rows = [(5, "one two three four five six"), (5, "seven eight nine ten eleven twelve"), (5, "one two three four five six"), (5, question)]
+    rows += [(4, "seven eight nine ten eleven twelve"), (6, "one two three four five six"), (None, question)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(0, question)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, question), (4, rows[1][1]), (5, question), (5, rows[0][1])]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert sorted(tuple(r) for r in clean.collect()) == sorted(r for r in rows if r[1] != question)
