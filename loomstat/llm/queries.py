@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm import (
-    chat_format, decontaminate, jaccard_join, piece_codec, quality_classifier, sharding, token_counts, url_filter, vector_search,
+    chat_format, conversation_trie, decontaminate, jaccard_join, piece_codec, quality_classifier, sharding, simhash, token_counts, url_filter,
+    vector_search, whitening,
 )
 from loomstat.llm.batches import map_texts
 from loomstat.llm.secret_scan import KINDS, find_secrets, listed
@@ -99,3 +100,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded to token ids and decoded again."""
     return piece_codec.round_trip(table(spark, folder, "documents"), piece_model())
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The openings that conversations share, with what caching each would save."""
+    return conversation_trie.shared_openings(table(spark, folder, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the four main components, scaled to variance one; deviations beyond 64 bits are null."""
+    white = whitening.whiten(table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def document_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
