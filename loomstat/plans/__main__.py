@@ -11,6 +11,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from loomstat.operators.concordance import find_word
 from loomstat.plans import jobs
 
 
@@ -50,6 +51,20 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("observations")
     s.add_argument("output_dir")
     s.add_argument("--history", help="folder of the history to add to")
+    s = sub.add_parser("concordance")
+    s.add_argument("input_dir")
+    s.add_argument("output_dir")
+    s.add_argument("--numbered", action="store_true", help="the input is a Parquet table (file, line_no, text)")
+    s = sub.add_parser("find_word")
+    s.add_argument("concordance_dir")
+    s.add_argument("word")
+    s = sub.add_parser("station_day_table")
+    s.add_argument("input_dir")
+    s.add_argument("output_dir")
+    s.add_argument("--buckets", type=int, default=64)
+    s = sub.add_parser("daily_mean_comparison")
+    s.add_argument("old_dir")
+    s.add_argument("new_dir")
     return p
 
 
@@ -79,6 +94,15 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.monthly_climate_job(spark, args.observations, args.output_dir)
     elif j == "reading_history":
         jobs.reading_history_job(spark, args.observations, args.output_dir, args.history)
+    elif j == "concordance":
+        jobs.concordance_job(spark, args.input_dir, args.output_dir, args.numbered)
+    elif j == "find_word":
+        for row in find_word(spark, args.concordance_dir, args.word).orderBy("file").toLocalIterator():
+            print(row["file"], *row["lines"], sep="\t")
+    elif j == "station_day_table":
+        jobs.station_day_table_job(spark, args.input_dir, args.output_dir, args.buckets)
+    elif j == "daily_mean_comparison":
+        jobs.daily_mean_comparison_job(spark, args.old_dir, args.new_dir)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.operators import climate as C
+from loomstat.operators import concordance as K
 from loomstat.operators import series as S
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
+from loomstat.operators.compare import differing_values
+from loomstat.operators.station_days import read_station_days, station_day_table, write_station_days
 from loomstat.sources.fs import path_exists
-from loomstat.sources.kvtext import kv_line, write_kv_text
+from loomstat.sources.kvtext import kv_line, read_kv_lines, split_kv_line, write_kv_text
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 from loomstat.sources.seqfile import read_sequence_file, write_sequence_file
 from loomstat.sources.text import read_numbered_lines, read_text_lines
@@ -214,3 +217,40 @@ def reading_history_job(spark: SparkSession, observations: str, output_dir: str,
     history = spark.read.parquet(history_dir) if history_dir else None
     C.reading_history(spark.read.parquet(observations), history).write.parquet(output_dir)
     return spark.read.parquet(output_dir)
+
+
+def concordance_job(spark: SparkSession, input_dir: str, output_dir: str, numbered: bool = False) -> DataFrame:
+    """Write where each word of a folder of text files occurs; see ``loomstat.operators.concordance``.
+
+    With ``numbered``, ``input_dir`` is a Parquet table (file, line_no, text) whose line numbers are kept.
+    """
+    _refuse_existing(spark, output_dir)
+    lines = spark.read.parquet(input_dir) if numbered else read_numbered_lines(spark, input_dir, "text")
+    K.write_concordance(lines, output_dir)
+    return K.read_concordance(spark, output_dir)
+
+
+def station_day_table_job(spark: SparkSession, input_dir: str, output_dir: str, buckets: int = 64) -> DataFrame:
+    """Write a folder of raw weather files as a daily table, bucketed by station, to ``<output_dir>/days``.
+
+    Malformed lines go to ``<output_dir>/malformed``, with their reason.
+    """
+    _refuse_existing(spark, output_dir)
+    lines = read_numbered_lines(spark, input_dir)
+    quarantine_weather_lines(lines).write.parquet(f"{output_dir}/malformed")
+    write_station_days(station_day_table(parse_weather_lines(lines, "drop"), LINE_ORDER), f"{output_dir}/days", buckets)
+    return read_station_days(spark, f"{output_dir}/days")
+
+
+def daily_mean_comparison_job(
+    spark: SparkSession, old_dir: str, new_dir: str, tolerance: float = 1e-9, out: TextIO = sys.stdout
+) -> DataFrame:
+    """Print and return the dates on which two saved results, folders of ``yyyyMMdd<TAB>mean`` lines, disagree."""
+    def means(path: str) -> DataFrame:
+        date, mean = split_kv_line()
+        return read_kv_lines(spark, path).select(date.alias("obs_date"), mean.cast("double").alias("mean"))
+
+    different = differing_values(means(old_dir), means(new_dir), ["obs_date"], "mean", tolerance).checkpoint()
+    line = F.concat_ws("\t", "obs_date", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ("old_mean", "new_mean")])
+    _print_lines(different.orderBy("obs_date").select(line), out)
+    return different

@@ -2,13 +2,13 @@
 
 A file stream with ``maxFilesPerTrigger=1`` hands over one delivery per
 micro-batch and records in its checkpoint which files are done, so a
-restarted merge continues with the first unmerged file.  Each batch
-publishes the merged target as a new version (``VersionedTable``).
+restarted merge continues with the first unmerged file.
 
 * Station-day ranges: a new key is inserted, an existing key keeps the
-  largest TMAX and the smallest TMIN seen.  Max and min make merging a file
-  twice a no-op.
+  largest TMAX and the smallest TMIN seen.  A batch writes only the keys of its
+  delivery; they are merged when read (``MergedTable``).
 * Station list: a new station is inserted, a known one is left as it is.
+  Each batch publishes the merged list as a new version (``VersionedTable``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loomstat.operators.weather import TEMPERATURE_ELEMENTS
+from loomstat.streaming.merged import MergedTable
 from loomstat.streaming.queries import _start, read_stream
 from loomstat.streaming.snapshots import VersionedTable
 
@@ -43,15 +44,17 @@ STATION_LIST = T.StructType(
 )
 
 
-def merge_station_day_ranges(current: DataFrame, observations: DataFrame) -> DataFrame:
-    """Target after merging one delivery of observations: (station, obs_date, tmax, tmin)."""
+def station_day_extremes(observations: DataFrame) -> DataFrame:
+    """The largest TMAX and smallest TMIN per station-day of one delivery: (station, obs_date, tmax, tmin)."""
     temps = observations.where(F.col("element").isin(*TEMPERATURE_ELEMENTS) & F.col("value").isNotNull())
-    delivery = temps.groupBy("station", "obs_date").agg(
+    return temps.groupBy("station", "obs_date").agg(
         F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
         F.min(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"),
     )
-    both = current.unionByName(delivery)
-    return both.groupBy("station", "obs_date").agg(F.max("tmax").alias("tmax"), F.min("tmin").alias("tmin"))
+
+
+def _range_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, STATION_DAY_RANGES, {"tmax": F.max, "tmin": F.min})
 
 
 def start_station_day_range_upsert(
@@ -59,17 +62,17 @@ def start_station_day_range_upsert(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each arriving observation file into the station-day range target."""
-    target = VersionedTable(spark, target_dir, STATION_DAY_RANGES)
+    target = _range_table(spark, target_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        target.publish(merge_station_day_ranges(target.read(before=batch_id), batch), batch_id)
+        target.add(station_day_extremes(batch), batch_id)
 
     return _start(read_stream(spark, source_dir, schema, 1), checkpoint, "append", on_batch, available_now, None)
 
 
 def read_station_day_ranges(spark: SparkSession, target_dir: str) -> DataFrame:
     """Keys that have both a TMAX and a TMIN: (station, obs_date, tmax, tmin, temp_range)."""
-    t = VersionedTable(spark, target_dir, STATION_DAY_RANGES).read()
+    t = _range_table(spark, target_dir).read()
     both = t.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
     return both.withColumn("temp_range", (F.col("tmax") - F.col("tmin")) / F.lit(10.0))
 

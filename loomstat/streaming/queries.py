@@ -6,13 +6,15 @@ current after each micro-batch (see ``loomstat.streaming.snapshots``).
 After a stop, starting the same query with the same checkpoint resumes at
 the first unprocessed file; no row is lost or counted twice.
 
-* Counters (words, letters, vocabulary by length) are streaming
-  aggregations whose complete result is published as a new version.
+* Word and letter counts need no state: each batch adds its own counts to the
+  result, which is merged when read (see ``loomstat.streaming.merged``).
+* The vocabulary by length deduplicates words in the state store and publishes
+  its at most few hundred rows as a new version.
 * Daily mean ranges need the pairing of TMIN with the latest earlier TMAX of
   the station-day, whichever batch either arrives in.  A per-station-day
   state (``applyInPandasWithState``) holds that station-day's TMAX and TMIN
   readings and its current pair total; each batch emits only the change of
-  the total, which is added to a small per-date table.
+  the total, which is added to the per-date result.
 * Trials of random draws keep each stream's open sum in state and emit a
   trial when it closes.  Draws that arrive ahead of a gap wait in state
   until the gap is filled, so arrival order does not matter.
@@ -20,7 +22,7 @@ the first unprocessed file; no row is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -35,6 +37,7 @@ from loomstat.functions.text import lowercase_words
 from loomstat.operators import text as X
 from loomstat.operators.weather import TEMPERATURE_ELEMENTS, station_continents
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
+from loomstat.streaming.merged import MergedTable
 from loomstat.streaming.snapshots import BatchLog, VersionedTable
 from loomstat.tasks import ship_with_tasks
 
@@ -63,31 +66,34 @@ LETTER_COUNTS = T.StructType([T.StructField("letter", T.StringType()), T.StructF
 LENGTH_COUNTS = T.StructType([T.StructField("word_len", T.IntegerType()), T.StructField("n_words", T.LongType())])
 
 
-def _publish_complete(table: VersionedTable):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.publish(batch, batch_id)
+def _count_batches(
+    spark: SparkSession, count: Callable[[DataFrame], DataFrame], result: T.StructType, source_dir: str, schema: T.StructType,
+    output_dir: str, checkpoint: str, available_now: bool, files_per_batch: int,
+) -> StreamingQuery:
+    table = MergedTable(spark, output_dir, result, {"n": F.sum})
+    lines = read_stream(spark, source_dir, schema, files_per_batch)
+    return _start(lines, checkpoint, "append", lambda batch, batch_id: table.add(count(batch), batch_id), available_now, None)
 
-    return on_batch
+
+def read_counts(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """The current word or letter counts."""
+    return MergedTable(spark, output_dir, schema, {"n": F.sum}).read()
 
 
 def start_word_count(
     spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str, checkpoint: str,
     available_now: bool = True, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Case-sensitive word counts of arriving text lines, republished each batch."""
-    counts = X.word_count(read_stream(spark, source_dir, schema, files_per_batch))
-    table = VersionedTable(spark, output_dir, WORD_COUNTS)
-    return _start(counts, checkpoint, "complete", _publish_complete(table), available_now, None)
+    """Case-sensitive word counts of arriving text lines."""
+    return _count_batches(spark, X.word_count, WORD_COUNTS, source_dir, schema, output_dir, checkpoint, available_now, files_per_batch)
 
 
 def start_letter_count(
     spark: SparkSession, source_dir: str, schema: T.StructType, output_dir: str, checkpoint: str,
     available_now: bool = True, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Letter counts of arriving text lines, republished each batch."""
-    counts = X.letter_count(read_stream(spark, source_dir, schema, files_per_batch))
-    table = VersionedTable(spark, output_dir, LETTER_COUNTS)
-    return _start(counts, checkpoint, "complete", _publish_complete(table), available_now, None)
+    """Letter counts of arriving text lines."""
+    return _count_batches(spark, X.letter_count, LETTER_COUNTS, source_dir, schema, output_dir, checkpoint, available_now, files_per_batch)
 
 
 def start_vocabulary_by_length(
@@ -216,16 +222,12 @@ def station_day_pair_deltas(observations: DataFrame) -> DataFrame:
     )
 
 
-def _add_sums(table: VersionedTable, keys: list[str]):
-    def on_batch(deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy(*keys).agg(F.sum("d_total").alias("total"), F.sum("d_n").alias("n_pairs"))
-        current = table.read(before=batch_id)
-        merged = current.unionByName(change).groupBy(*keys).agg(
-            F.sum("total").alias("total"), F.sum("n_pairs").cast("bigint").alias("n_pairs")
-        )
-        table.publish(merged, batch_id)
+def _sums_table(spark: SparkSession, path: str, schema: T.StructType) -> MergedTable:
+    return MergedTable(spark, path, schema, {"total": F.sum, "n_pairs": F.sum})
+
 
-    return on_batch
+def _as_sums(deltas: DataFrame) -> DataFrame:
+    return deltas.withColumnsRenamed({"d_total": "total", "d_n": "n_pairs"})
 
 
 def start_daily_mean_range(
@@ -234,8 +236,8 @@ def start_daily_mean_range(
 ) -> StreamingQuery:
     """Worldwide daily mean range of arriving observations, late rows included."""
     deltas = station_day_pair_deltas(read_stream(spark, source_dir, schema, files_per_batch))
-    table = VersionedTable(spark, output_dir, DAILY_SUMS)
-    return _start(deltas, checkpoint, "append", _add_sums(table, ["obs_date"]), available_now, None)
+    table = _sums_table(spark, output_dir, DAILY_SUMS)
+    return _start(_as_sums(deltas), checkpoint, "append", table.add, available_now, None)
 
 
 def start_continent_daily_mean_range(
@@ -244,20 +246,19 @@ def start_continent_daily_mean_range(
 ) -> StreamingQuery:
     """Daily mean range per continent; ``stations`` is a static table."""
     deltas = station_day_pair_deltas(read_stream(spark, source_dir, schema, files_per_batch))
-    table = VersionedTable(spark, output_dir, CONTINENT_SUMS)
-    add = _add_sums(table, ["continent", "obs_date"])
+    table = _sums_table(spark, output_dir, CONTINENT_SUMS)
     lookup = station_continents(stations)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        add(batch.join(lookup, "station", "inner"), batch_id)
+        table.add(batch.join(lookup, "station", "inner"), batch_id)
 
-    return _start(deltas, checkpoint, "append", on_batch, available_now, None)
+    return _start(_as_sums(deltas), checkpoint, "append", on_batch, available_now, None)
 
 
 def read_mean_ranges(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
     """Current (*keys, mean_range, n_pairs) of a daily or continent stream."""
     schema = DAILY_SUMS if keys == ["obs_date"] else CONTINENT_SUMS
-    sums = VersionedTable(spark, output_dir, schema).read().where(F.col("n_pairs") > 0)
+    sums = _sums_table(spark, output_dir, schema).read().where(F.col("n_pairs") > 0)
     return sums.select(*keys, (F.col("total") / (F.lit(10.0) * F.col("n_pairs"))).alias("mean_range"), "n_pairs")
 
 

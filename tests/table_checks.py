@@ -17,6 +17,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 def _canon(v):
     """Nested values (arrays of structs) as comparable text."""
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, (list, np.ndarray)):
         return "[" + ", ".join(_canon(x) for x in v) + "]"
     if isinstance(v, (tuple, Row)):

@@ -46,7 +46,7 @@ def test_word_count_resumes_without_double_counting(spark, scratch_dir):
     deliver(spark, [("b", 1, "cat cat")], TEXT, src)
     run(Q.start_word_count(spark, src, TEXT, out, ck))
     run(Q.start_word_count(spark, src, TEXT, out, ck))
-    got = {r.word: r.n for r in Q.read_versioned(spark, out, Q.WORD_COUNTS).collect()}
+    got = {r.word: r.n for r in Q.read_counts(spark, out, Q.WORD_COUNTS).collect()}
     assert got == {"the": 1, "cat": 3, "The": 1}
 
 
