@@ -79,7 +79,7 @@ def assign_chunks(
     # whatever the data.  Adaptive execution would measure the aggregate
     # before that filter and shuffle the whole input for a sort-merge join,
     # so the small table is broadcast explicitly.
-    tagged = df.join(F.broadcast(hot), by, "left").withColumn("_hot", F.col("_lo").isNotNull())
+    tagged = join_null_safe(df, F.broadcast(hot), by).withColumn("_hot", F.col("_parts").isNotNull())
     is_hot = F.col("_hot")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     bucket = F.floor((last - F.col("_lo")).cast("double") * F.col("_parts") / width)
@@ -92,6 +92,13 @@ def assign_chunks(
     return tagged.drop("_lo", "_hi", "_parts"), chunk_cols
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` with null equal to null; the keys appear once."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str], n_chunk_cols: int) -> DataFrame:
     """Left-join the per-chunk carry on the chunk keys, null-safe.
 
@@ -103,10 +110,7 @@ def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str], n_chunk_
     """
     if n_chunk_cols == 1:
         carry = F.broadcast(carry)
-    renamed = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], *[c for c in carry.columns if c not in keys])
-    cond = [rows[k].eqNullSafe(renamed[f"_ck_{k}"]) for k in keys]
-    joined = rows.join(renamed, cond, "left")
-    return joined.drop(*[f"_ck_{k}" for k in keys])
+    return join_null_safe(rows, carry, keys)
 
 
 def ordered_scan(
