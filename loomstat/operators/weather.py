@@ -316,39 +316,82 @@ def station_day_records_contiguous(
 
 
 def record_pairs(readings: str | Column = "readings") -> Column:
-    """Fold a record's sorted readings into ``struct(total, n)`` of its pairs.
+    """Fold a record's sorted readings into what its pairs add up to, in a form that can be merged.
 
-    The fold keeps the latest TMAX; each later TMIN adds ``tmax - tmin`` to
-    ``total`` and one to ``n``.  It is a higher-order function, evaluated in
-    the JVM without exploding the record.
+    A struct of the sum and number of TMINs before any TMAX (``lead``, ``n_lead``), the latest
+    TMAX, and ``total`` and ``n``: each TMIN after a TMAX adds ``tmax - tmin`` and one.  It is a higher-order
+    function, evaluated in the JVM without exploding the record.
     """
     arr = F.col(readings) if isinstance(readings, str) else readings
-    init = F.struct(
-        F.lit(None).cast("double").alias("tmax"),
-        F.lit(0.0).cast("double").alias("total"),
-        F.lit(0).cast("bigint").alias("n"),
-    )
+    init = _pair_sums(F.lit(0.0), F.lit(0).cast("bigint"), F.lit(None).cast("double"), F.lit(0.0), F.lit(0).cast("bigint"))
 
     def step(acc: Column, r: Column) -> Column:
-        is_max = (r["element"] == "TMAX") & r["value"].isNotNull()
-        is_min = (r["element"] == "TMIN") & r["value"].isNotNull() & acc["tmax"].isNotNull()
-        keep_max = F.struct(r["value"].alias("tmax"), acc["total"].alias("total"), acc["n"].alias("n"))
-        add_pair = F.struct(
-            acc["tmax"].alias("tmax"),
-            (acc["total"] + (acc["tmax"] - r["value"])).alias("total"),
-            (acc["n"] + 1).alias("n"),
+        value = r["value"]
+        before = _pair_sums(acc["lead"] + value, acc["n_lead"] + 1, acc["tmax"], acc["total"], acc["n"])
+        pair = _pair_sums(acc["lead"], acc["n_lead"], acc["tmax"], acc["total"] + (acc["tmax"] - value), acc["n"] + 1)
+        return (
+            F.when(value.isNull(), acc)
+            .when(r["element"] == "TMAX", _pair_sums(acc["lead"], acc["n_lead"], value, acc["total"], acc["n"]))
+            .when(r["element"] == "TMIN", F.when(acc["tmax"].isNull(), before).otherwise(pair))
+            .otherwise(acc)
         )
-        return F.when(is_max, keep_max).when(is_min, add_pair).otherwise(acc)
 
     return F.aggregate(arr, init, step)
 
 
+def _pair_sums(lead: Column, n_lead: Column, tmax: Column, total: Column, n: Column) -> Column:
+    return F.struct(lead.alias("lead"), n_lead.alias("n_lead"), tmax.alias("tmax"), total.alias("total"), n.alias("n"))
+
+
+def _merged_pairs(parts: Column) -> Column:
+    """The sums of a record from those of its parts in order: a part's first TMINs pair with the latest TMAX before it."""
+    def step(acc: Column, part: Column) -> Column:
+        carried = F.coalesce(acc["tmax"] * part["n_lead"] - part["lead"], F.lit(0.0))
+        n_carried = F.when(acc["tmax"].isNull(), 0).otherwise(part["n_lead"])
+        return F.struct(
+            F.coalesce(part["tmax"], acc["tmax"]).alias("tmax"),
+            (acc["total"] + part["total"] + carried).alias("total"),
+            (acc["n"] + part["n"] + n_carried).alias("n"),
+        )
+
+    start = F.struct(F.lit(None).cast("double").alias("tmax"), F.lit(0.0).alias("total"), F.lit(0).cast("bigint").alias("n"))
+    return F.aggregate(parts, start, step)
+
+
+def _mean_of_pair_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    agg = sums.groupBy(*by).agg(F.sum("_p.total").alias("_s"), F.sum("_p.n").alias("n_pairs")).where(F.col("n_pairs") > 0)
+    return agg.select(*by, (F.col("_s") / (F.lit(10.0) * F.col("n_pairs"))).alias("mean_range"), "n_pairs")
+
+
 def records_mean_range(records: DataFrame, by: Sequence[str] = ("obs_date",)) -> DataFrame:
     """Mean pair range per group from nested records: (*by, mean_range, n_pairs)."""
-    folded = records.select(*by, record_pairs("readings").alias("_p"))
-    agg = folded.groupBy(*by).agg(F.sum("_p.total").alias("_s"), F.sum("_p.n").alias("n_pairs"))
-    agg = agg.where(F.col("n_pairs") > 0)
-    return agg.select(*by, (F.col("_s") / (F.lit(10.0) * F.col("n_pairs"))).alias("mean_range"), "n_pairs")
+    return _mean_of_pair_sums(records.select(*by, record_pairs("readings").alias("_p")), by)
+
+
+def nested_mean_range(
+    obs: DataFrame,
+    order: Sequence[str] = ("seq",),
+    record: Sequence[str] = STATION_DAY,
+    by: Sequence[str] = ("obs_date",),
+    part_rows: int = 1_000_000,
+) -> DataFrame:
+    """``records_mean_range`` of the records that ``record`` forms, without ever holding a large one: (*by, mean_range, n_pairs).
+
+    Every record is nested in parts that span ``part_rows`` numbers of the last order column,
+    which must be numeric.  Most records lie in one part; one with a large share of all rows is
+    spread over many tasks.  What the pairs of each part add up to is then merged in order.
+    """
+    temps = obs.where(F.col("element").isin(*TEMPERATURE_ELEMENTS) & F.col("value").isNotNull())
+    place = F.struct(*order[:-1], F.floor(F.col(order[-1]) / part_rows).alias("_range"))
+    parts = temps.groupBy(*record, place.alias("_part")).agg(record_pairs(F.sort_array(F.collect_list(_reading(order)))).alias("_p"))
+    whole = parts.groupBy(*record).agg(F.sort_array(F.collect_list(F.struct("_part", "_p"))).alias("_parts"))
+    return _mean_of_pair_sums(whole.select(*by, _merged_pairs(F.col("_parts._p")).alias("_p")), by)
+
+
+def contiguous_mean_range(obs: DataFrame, order: Sequence[str] = ("seq",), within: Sequence[str] = ("file",), part_rows: int = 1_000_000) -> DataFrame:
+    """``records_mean_range`` of the records of ``station_day_records_contiguous``, nested in parts: (obs_date, mean_range, n_pairs)."""
+    runs = label_runs(obs, list(STATION_DAY), order, within, "_run")
+    return nested_mean_range(runs, order, (*within, "_run", *STATION_DAY), part_rows=part_rows)
 
 
 def contiguous_pairs_sql() -> str:

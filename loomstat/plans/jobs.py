@@ -143,8 +143,7 @@ def worldwide_daily_mean_range_records_job(
 ) -> DataFrame:
     """Daily mean range from station-day records, written as ``yyyyMMdd<TAB>mean``."""
     _refuse_existing(spark, output_dir)
-    records = W.station_day_records(_observations(spark, input_dir, on_malformed), order=LINE_ORDER)
-    daily = W.records_mean_range(records).checkpoint()
+    daily = W.nested_mean_range(_observations(spark, input_dir, on_malformed), order=LINE_ORDER).checkpoint()
     write_kv_text(daily, output_dir, ["obs_date"], "mean_range")
     return daily
 

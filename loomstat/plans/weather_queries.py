@@ -78,14 +78,8 @@ def daily_mean_range_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_mean_range_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """Worldwide mean range per date from nested station-day records.
-
-    Only exact, non-null TMAX and TMIN readings can change a record's pairs,
-    so the records are built from those rows alone.
-    """
-    obs = observations(spark, folder)
-    temps = obs.where(F.col("element").isin(*W.TEMPERATURE_ELEMENTS) & F.col("value").isNotNull())
-    return W.records_mean_range(W.station_day_records(temps))
+    """Worldwide mean range per date from nested station-day records."""
+    return W.nested_mean_range(observations(spark, folder))
 
 
 def continent_daily_mean_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +109,7 @@ def station_day_records_contiguous(spark: SparkSession, folder: str) -> DataFram
 
 def contiguous_records_daily_mean_range(spark: SparkSession, folder: str) -> DataFrame:
     """Mean range per date when pairs form only inside contiguous records."""
-    records = W.station_day_records_contiguous(observations(spark, folder))
-    return W.records_mean_range(records)
+    return W.contiguous_mean_range(observations(spark, folder))
 
 
 def label_runs(spark: SparkSession, folder: str) -> DataFrame:

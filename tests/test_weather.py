@@ -232,3 +232,12 @@ def test_contiguous_records_on_a_small_example(spark):
     assert [(r.first_seq, r.station, r.obs_date, [x.value for x in r.readings]) for r in got] == [
         (0, "A", "d1", [1, 2]), (2, "B", "d1", [3]), (3, "A", "d1", [4]), (4, "A", "d2", [5]),
     ]
+
+
+def test_nested_means_do_not_depend_on_the_parts(spark, obs):
+    whole = W.records_mean_range(W.station_day_records(obs)).toPandas()
+    adjacent = W.records_mean_range(W.station_day_records_contiguous(obs)).toPandas()
+    assert len(whole) == 2
+    for part_rows in (1, 2, 5):
+        frames_equal(W.nested_mean_range(obs, part_rows=part_rows).toPandas(), whole)
+        frames_equal(W.contiguous_mean_range(obs, part_rows=part_rows).toPandas(), adjacent)
