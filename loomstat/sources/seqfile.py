@@ -7,8 +7,9 @@ column whose values fall on both sides of the 32-bit range would mix two
 Writable classes in one file, which Hadoop cannot read back, so it is
 rejected before anything is written.
 
-Reading checks the key and value classes in every part file's header
-against the requested schema, then loads all part files in parallel.
+Reading checks the key and value classes in the header of one part file
+against the requested schema before any work starts, then loads all part files in parallel.
+Tasks check every pair against the schema, so a part file of another kind fails the query.
 Integer Writables may be read into a wider integer type.
 """
 
@@ -62,12 +63,12 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     pairs.saveAsSequenceFile(path)
 
 
-def stored_classes(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
-    """(file, key class, value class) from the header of each part file."""
+def stored_classes(spark: SparkSession, path: str, files: int | None = None) -> list[tuple[str, str, str]]:
+    """(file, key class, value class) from the headers of part files: of all, or of the first `files`."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
-    for f in list_files(spark, path):
+    for f in list_files(spark, path)[:files]:
         fs, p = _fs_path(spark, f)
         reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(fs, p, conf)
         try:
@@ -80,7 +81,7 @@ def stored_classes(spark: SparkSession, path: str) -> list[tuple[str, str, str]]
 def read_sequence_file(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Load every part file under ``path`` as a (key, value) table.
 
-    Raises ``TypeError`` when a part file's classes do not fit ``schema``.
+    Raises ``TypeError`` when the first part file's classes do not fit ``schema``.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -88,7 +89,7 @@ def read_sequence_file(spark: SparkSession, path: str, schema: T.StructType | st
         raise ValueError("a SequenceFile schema has exactly two fields: key and value")
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    for f, key_cls, value_cls in stored_classes(spark, path):
+    for f, key_cls, value_cls in stored_classes(spark, path, 1):
         for cls, field in ((key_cls, schema.fields[0]), (value_cls, schema.fields[1])):
             if not isinstance(field.dataType, _READABLE.get(cls, ())):
                 raise TypeError(f"{f}: stored {cls} does not match {field.name} {field.dataType.simpleString()}")

@@ -79,3 +79,13 @@ def test_positions_after_sorting_are_global(spark):
     assert [r.k for r in rows] == sorted("zyxwvutsrqponmlkjihgfedcbaaa")
     counts = sort_by_key(df, ["k"]).groupBy("k").agg(F.count("*").alias("c")).where("k = 'a'").first().c
     assert counts == 3
+
+
+def test_sequence_file_with_a_part_of_another_kind_fails(spark, scratch_dir):
+    for name, rows in {"a": [("x", 1.0)], "b": [("y", "text")]}.items():
+        write_sequence_file(spark.createDataFrame(rows, ["k", "v"]).coalesce(1), os.path.join(scratch_dir, name), "k", "v")
+    os.mkdir(os.path.join(scratch_dir, "both"))
+    for name in "ab":
+        os.link(os.path.join(scratch_dir, name, "part-00000"), os.path.join(scratch_dir, "both", f"part-{name}"))
+    with pytest.raises(Exception, match="(?i)type"):
+        read_sequence_file(spark, os.path.join(scratch_dir, "both"), "key string, value double").collect()
