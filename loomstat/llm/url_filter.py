@@ -68,7 +68,7 @@ def _rule_table(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
     return (
         spark.range(1)
         .select(F.inline(rows))
-        .withColumn("regex", F.concat(F.when(F.col("site"), F.lit("^[^/]*")).otherwise(F.lit("")), escaped))
+        .withColumn("regex", F.concat(F.when(F.col("site"), F.lit("^[^/?#]*")).otherwise(F.lit("")), escaped))
         .withColumn("token", F.explode(F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit("")))))
     )
 

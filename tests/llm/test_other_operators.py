@@ -59,6 +59,22 @@ def test_every_reply_is_trained_on_once_with_what_came_before(spark):
     assert queries.conversation_digests(table.limit(0)).count() == 0
 
 
+def test_site_rules_equal_trying_each_rule_on_host_and_path(spark):
+    rng = np.random.default_rng(6)
+    hosts = ["a.net", "x.com", "example.org", "b.example.org", "com", "org", ""]
+    rests = ["", "/", "/de/", "/fr/1", "/es/", "/en/12", "?next=x.com/de/", "#example.org/es/", "?u=//x.com/fr/", "?com/de/"]
+    urls = ["https://" + rng.choice(hosts) + rng.choice(rests) + rng.choice(rests) for _ in range(300)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    for r in url_filter.filter_urls(pages, url_filter.SITE_RULES).collect():
+        host, path = re.fullmatch(r"https://([^/?#]*)([^?#]*).*", urls[r["page_id"]]).groups()
+        fitting = [
+            rule for rule in url_filter.SITE_RULES for site, slash, prefix in [rule.text.partition("/")]
+            if f".{host}".endswith(f".{site}") and path.startswith(slash + prefix)
+        ]
+        best = max(fitting, key=lambda rule: len(rule.text), default=None)
+        assert (r["rule"], r["verdict"]) == (best and best.text, best.verdict if best else "allow"), urls[r["page_id"]]
+
+
 @pytest.mark.parametrize("shard_rows", [8192, 400])
 def test_vector_search_equals_brute_force(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
