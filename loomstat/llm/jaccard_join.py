@@ -147,20 +147,9 @@ def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    thin = profiles.select("id", "size", "sketch")
-    a, b = (thin.select(*[F.col(c).alias(f"{c}_{side}") for c in thin.columns]) for side in "ab")
-    unequal = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    most_common = (F.col("size_a") + F.col("size_b") - unequal) / 2
-    likely = (
-        pairs.distinct()
-        .join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
-        .where(_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), percent))
-        .where(_similar(most_common, F.col("size_a"), F.col("size_b"), percent))
-        .select("a", "b").checkpoint()
-    )
-    sets = _sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), n).checkpoint()
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, by comparing the sets."""
+    sets = _sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), n).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +161,37 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, perce
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     left, right = sets.toDF("a", "elements_a"), sets.toDF("b", "elements_b")
-    return likely.join(left, "a").join(right, "b").select("a", "b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long").checkpoint()
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long").checkpoint()
+
+
+def _between_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not connected yet."""
+    a, b = (labels.toDF(side, f"component_{side}") for side in "ab")
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    return pairs.join(a, "a", "left").join(b, "b", "left").where(apart).select("a", "b")
+
+
+def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Similar pairs (a, b) that connect all sets which the similar ones of `pairs` connect.
+
+    Each set is first compared with the one whose sketch is nearest to its own.
+    That connects most near copies, so few other pairs have to be compared.
+    """
+    thin = profiles.select("id", "size", "sketch")
+    a, b = (thin.select(*[F.col(c).alias(f"{c}_{side}") for c in thin.columns]) for side in "ab")
+    unequal = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    most_common = (F.col("size_a") + F.col("size_b") - F.col("unequal")) / 2
+    likely = (
+        pairs.distinct()
+        .join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
+        .where(_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), percent))
+        .withColumn("unequal", unequal).where(_similar(most_common, F.col("size_a"), F.col("size_b"), percent))
+        .select("a", "b", "unequal").checkpoint()
+    )
+    nearest = likely.groupBy("b").agg(F.min_by("a", F.struct("unequal", "a")).alias("a")).select("a", "b").checkpoint()
+    links = _similar_pairs(nearest, docs, n, percent)
+    rest = _between_components(likely.join(nearest, ["a", "b"], "left_anti"), connected_components(links)).checkpoint()
+    return links if rest.isEmpty() else links.union(_similar_pairs(rest, docs, n, percent))
 
 
 def _rare_shingle_groups(docs: DataFrame, crowded: DataFrame, n: int, percent: int) -> DataFrame:
@@ -218,10 +237,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         .withColumns({"least": F.min("set_hash").over(same), "most": F.max("set_hash").over(same)}).where("least <> most").select("mark", "set_hash").distinct()
     )
     set_hash = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
-    groups = shared.join(firsts.withColumn("set_hash", set_hash), "set_hash").withColumn("met", F.count("*").over(same)).select("mark", "id", "size", "met").checkpoint()
+    groups = (
+        shared.join(firsts.withColumn("set_hash", set_hash), "set_hash")
+        .withColumns({"met": F.count("*").over(same), "members": F.bit_xor(F.xxhash64("id")).over(same)})
+        .select("mark", "id", "size", "met", "members").checkpoint()
+    )
     unused = groups.where(F.col("met") > CROWD).groupBy("id").agg(F.count_if(F.expr("mark & 1 = 0")).alias("even"), F.count_if(F.expr("mark & 1 = 1")).alias("odd"))
     crowded = profiles.join(unused, "id", "left").where("coalesce(even, 0) > slack_even or coalesce(odd, 0) > slack_odd").select("id")
-    members = groups.where(F.col("met") <= CROWD).select("mark", "id", "size", F.col("size").alias("after")).union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
+    # Near copies share most of their signatures: of those with the same members, one is enough.
+    small = groups.where(F.col("met") <= CROWD).select(F.col("members").alias("mark"), "id", "size", F.col("size").alias("after")).distinct()
+    members = small.union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
 
     other = [F.col(c).alias(f"other_{c}" if c != "id" else "other") for c in ("id", "size", "after")]
     order = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
