@@ -31,18 +31,28 @@ def first_map(shards: int, slots: int = SLOTS) -> list[int]:
     return [slot % shards for slot in range(slots)]
 
 
-def rebalance(owners: list[int], sizes: list[int], shards: int) -> list[int]:
-    """Edit a slot map so that shard sizes become near equal.
+def _spread(owners: list[int], sizes: list[int], shards: int) -> int:
+    """Difference between the largest and the smallest shard."""
+    load = [0] * shards
+    for owner, size in zip(owners, sizes):
+        load[owner] += size
+    return max(load) - min(load)
 
-    Slots leave shards that hold more than their share, smallest first while
-    they fit in the excess; then the freed slots go, largest first, to the
-    shard that holds least.  Slots of shards that no longer exist are freed too.
+
+def rebalance(owners: list[int], sizes: list[int], shards: int, tolerance: float = 0.003) -> list[int]:
+    """Edit a slot map so that shard sizes become near equal, and move no more than that takes.
+
+    A map whose shards differ by at most `tolerance` of a share stays as it is.
+    Otherwise each shard gives up the slots that do not fit into its share,
+    smallest first, and each of them, largest first, goes to the shard that holds
+    least.  Slots of shards that no longer exist always move.
     """
     share = sum(sizes) / shards
-    load, owners = [0] * shards, list(owners)
-    freed = []
+    if max(owners) < shards and _spread(owners, sizes, shards) <= tolerance * share:
+        return list(owners)
+    load, owners, freed = [0] * shards, list(owners), []
     for slot in sorted(range(len(sizes)), key=lambda s: (-sizes[s], s)):
-        if owners[slot] < shards and load[owners[slot]] + sizes[slot] <= 0.9 * share:
+        if owners[slot] < shards and load[owners[slot]] + sizes[slot] <= share:
             load[owners[slot]] += sizes[slot]
         else:
             freed.append(slot)
