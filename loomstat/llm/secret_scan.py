@@ -38,9 +38,12 @@ CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+"), 3.8),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+"), 4.0),
 )
-#: Strings that look random but are public: words joined by hyphens or slashes, identifiers in UUID form, version and date stamps.
+#: Part of an address or a name: a word, maybe numbered, or a number with up to two letters.
+WORD = "(?:[A-Za-z]+[0-9]*|[0-9]+[a-z]{0,2})"
+#: Strings that look random but are public: words and numbers joined by hyphens, underscores or slashes, identifiers in UUID form, version and date stamps.
 ALLOWED = re.compile(
-    r"[A-Za-z]*(?:[-_/][A-Za-z]+)*|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9_-]*|[=_-]+"
+    rf"[A-Za-z]*|[-_/]*{WORD}(?:[-_/]+{WORD})+[-_/]*|"
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9_-]*|[=_-]+"
 )
 
 
@@ -89,8 +92,12 @@ def find_secrets(text: str) -> list[Span]:
     found = [Span("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
+    known, at, reach = sorted(found, key=lambda s: s.start), 0, 0
     for m in CANDIDATE.finditer(text):
-        if any(s.start < m.end() and m.start() < s.end for s in found):
+        while at < len(known) and known[at].start < m.end():
+            reach = max(reach, known[at].end)
+            at += 1
+        if reach > m.start():
             continue
         if looks_random(m[0]) or any(looks_random(part) for part in PART.findall(m[0]) if part != m[0]):
             found.append(Span("entropy", *m.span()))
