@@ -36,7 +36,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
-def format_conversations(turns: DataFrame, max_examples_per_batch: int = 64) -> DataFrame:
+def format_conversations(turns: DataFrame, max_chars_per_batch: int = 1 << 24) -> DataFrame:
     """Training examples of the conversations in `turns` (conv_id, turn, role, text).
 
     Returns conv_id, example (from 0), formatted, and loss_start and loss_end:
@@ -46,7 +46,8 @@ def format_conversations(turns: DataFrame, max_examples_per_batch: int = 64) ->
 
     Null roles and texts count as empty.  Rows with equal turn numbers are taken
     in the order of role and text, null turns first; repeated rows are turns of
-    their own.  A conversation is read as a stream: memory holds its text once.
+    their own.  A conversation is read as a stream: memory holds its text and a
+    batch of examples, which together exceed `max_chars_per_batch` by one example at most.
     The examples of one conversation are adjacent and in order within a partition.
     """
     ordered = (
@@ -80,12 +81,13 @@ def format_conversations(turns: DataFrame, max_examples_per_batch: int = 64) ->
         def packed(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-        rows = []
+        rows, chars = [], 0
         for row in examples(batches):
             rows.append(row)
-            if len(rows) == max_examples_per_batch:
+            chars += len(row[2])
+            if chars >= max_chars_per_batch:
                 yield packed(rows)
-                rows = []
+                rows, chars = [], 0
         if rows:
             yield packed(rows)
 
