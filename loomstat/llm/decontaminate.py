@@ -38,6 +38,7 @@ LITERAL = 6
 class Templates(NamedTuple):
     words: np.ndarray  #: hash of each word, or its placeholder
     values: np.ndarray  #: hash of each word as it stands in lower case
+    fixed: np.ndarray  #: whether the word counts as one that new parameters leave alone
 
 
 def _unit_hashes() -> np.ndarray:
@@ -49,7 +50,8 @@ def _unit_hashes() -> np.ndarray:
 def templates(text: str, units: np.ndarray) -> Templates:
     """Words are runs of letters or runs of digits; a point or comma between digits belongs to the number.
 
-    A name is a capitalised word inside a sentence, unless its second letter is a capital too.
+    A capitalised word may be a name, unless its second letter is a capital too.  One that opens a
+    sentence may as well be any other word, so it gets the placeholder of a name but still counts as fixed.
     """
     data = np.frombuffer(text.encode(), np.uint8)
     lower = np.frombuffer(text.encode().lower(), np.uint8)
@@ -64,23 +66,26 @@ def templates(text: str, units: np.ndarray) -> Templates:
     starts, ends = starts[filled], ends[filled]
     values = word_hashes(lower, starts, ends)
     if not len(values):
-        return Templates(values, values)
+        return Templates(values, values, np.zeros(0, bool))
     words, number = values.copy(), kind[starts] == 2
     follows = np.append(False, number[:-1])
     words[follows & np.isin(values, units)] = UNIT
-    stop = np.cumsum((data == 33) | (data == 46) | (data == 63) | (data == 58) | (data == 10))
-    inside = np.append(False, stop[starts[1:] - 1] == stop[ends[:-1] - 1])
+    stops = np.flatnonzero((data == 33) | (data == 46) | (data == 63) | (data == 58) | (data == 10))
+    opens = np.append(True, np.searchsorted(stops, starts[1:]) > np.searchsorted(stops, ends[:-1]))
     second = np.minimum(starts + 1, ends - 1)
     accented = (data[starts] == 0xC3) & (data[second] >= 0x80) & (data[second] <= 0x9E)
     capital = (data >= 65) & (data <= 90)
-    words[inside & (capital[starts] & ~(capital[second] & (second > starts)) | accented)] = NAME
+    words[capital[starts] & ~(capital[second] & (second > starts)) | accented] = NAME
     words[number] = NUMBER
-    return Templates(words, values)
+    return Templates(words, values, (words > NAME) | (words == NAME) & opens)
 
 
 def _changeable(found: Templates, size: int, bits: np.ndarray | None = None) -> Iterator[tuple]:
-    """(place, window, slots) of each run of `size` words that may occur with other values; `slots` are its own."""
-    words, values = found
+    """(place, window, slots) of each run of `size` words that may occur with other values; `slots` are its own.
+
+    With `bits`, only runs that may occur in the benchmark; those of the benchmark itself must have LITERAL fixed words.
+    """
+    words, values, fixed = found
     hashes = window_hashes(words, size)
     keep = hashes != window_hashes(values, size)
     if bits is not None:
@@ -88,14 +93,14 @@ def _changeable(found: Templates, size: int, bits: np.ndarray | None = None) ->
     for at in np.flatnonzero(keep).tolist():
         run = slice(at, at + size)
         slot = words[run] <= NAME
-        if len(np.unique(words[run][~slot])) >= LITERAL:
+        if bits is not None or len(np.unique(values[run][fixed[run]])) >= LITERAL:
             yield at, hashes[at].astype(np.int64), values[run][slot].astype(np.int64)
 
 
 def _item_windows(size: int) -> Callable[[str], Iterator[tuple]]:
     """All runs of `size` words of an item, or all its words if it has fewer; runs of words as they stand have no slots.
 
-    Each item is also read as it looks inside a sentence, where its first word may pass for a name.
+    Each item is also read as it looks inside a sentence, where its first word is in lower case.
     """
     units = _unit_hashes()
 
@@ -105,7 +110,7 @@ def _item_windows(size: int) -> Callable[[str], Iterator[tuple]]:
         if n:
             yield from ((at, window, []) for at, window in enumerate(window_hashes(found.values, n).astype(np.int64)))
             yield from _changeable(found, n)
-            yield from ((0, *rest) for at, *rest in _changeable(templates(f"a {text}", units), n) if at == 1)
+            yield from ((0, *rest) for at, *rest in _changeable(templates(text[:1].lower() + text[1:], units), n) if at == 0)
 
     return find
 
@@ -159,6 +164,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 13, id_col: st
     `n_windows` counts the places of the item where a run of `size` words begins
     that the document shares.  Items with fewer words are matched as a whole,
     anywhere in a document; an item of one word is in every document with that word.
+    A run with other numbers, names or units only counts if it has at least LITERAL
+    different words besides them; copies need none.
     Null and empty texts match nothing; an item or document that is repeated is
     reported once.  Needs a checkpoint folder.
     """
