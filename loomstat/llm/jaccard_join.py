@@ -41,12 +41,14 @@ CROWD = 24
 SKETCH_WORDS = 16
 #: So many members of each group are compared with all others before the first look at what is connected.
 PIVOTS = 4
+#: For each byte, whether it separates words.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def shingles(text: str, n: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of `n` words, with A-Z lower-cased; of the whole text if it has fewer words."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
-    starts, ends = word_bounds((data == 32) | ((data >= 9) & (data <= 13)))
+    starts, ends = word_bounds(SPACE[data])
     return np.unique(window_hashes(word_hashes(data, starts, ends), n))
 
 

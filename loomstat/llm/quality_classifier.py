@@ -11,6 +11,8 @@ the mean of the rows' own logits, so a document costs one number per feature.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,10 +39,9 @@ def _bucket(hashes: np.ndarray, kind: int) -> np.ndarray:
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
-def features(text: str) -> list[np.ndarray]:
-    """Table rows of all words and n-grams of a text, in a few arrays."""
+def features(text: str) -> Iterator[np.ndarray]:
+    """Table rows of all words and n-grams of a text, a piece at a time."""
     data = np.frombuffer(text.encode(), np.uint8)
-    out = []
     for at in range(0, len(data), PIECE_BYTES):
         for n in NGRAMS:
             part = data[at : at + PIECE_BYTES + n - 1].astype(np.uint64)
@@ -48,11 +49,29 @@ def features(text: str) -> list[np.ndarray]:
                 hashes = part[: len(part) - n + 1].copy()
                 for i in range(1, n):
                     hashes = (hashes << np.uint64(8)) | part[i : len(part) - n + 1 + i]
-                out.append(_bucket(hashes, n))
+                yield _bucket(hashes, n)
     words = word_hashes(data, *word_bounds(data <= 32))
-    out.append(_bucket(words, 1))
-    out.append(np.full(np.count_nonzero(words[1:] == words[:-1]), REPEATED, np.int32))
-    return out
+    yield _bucket(words, 1)
+    yield np.full(np.count_nonzero(words[1:] == words[:-1]), REPEATED, np.int32)
+
+
+def feature_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different table rows of a text, and how often each occurs."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for rows in features(text):
+        counts += np.bincount(rows, minlength=len(counts))
+    rows = np.flatnonzero(counts)
+    return rows.astype(np.int32), counts[rows]
+
+
+def _packed(rows: np.ndarray, counts: np.ndarray) -> bytes:
+    """Feature counts in about as many bytes as a short text has; gaps between rows take less room than rows."""
+    return zlib.compress(np.concatenate((np.diff(rows, prepend=0), counts)).astype("<u4").tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(zlib.decompress(data), "<u4").reshape(2, -1)
+    return np.cumsum(gaps).astype(np.int32), counts
 
 
 @dataclass
@@ -71,20 +90,16 @@ class QualityModel:
         return float(1 / (1 + np.exp(-(total / max(n, 1) + self.bias))))
 
 
-def train(texts: list[str], labels: list[int], dim: int = 8, steps: int = 600, batch: int = 32, rate: float = 4.0, seed: int = 7) -> QualityModel:
+def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dim: int = 8, steps: int = 600, batch: int = 32, rate: float = 4.0, seed: int = 7) -> QualityModel:
     """Fit embeddings and softmax layer by `steps` steps of stochastic gradient descent of linearly falling size.
 
-    Without any text there is nothing to hold against a document, so the model gives every text the score 1.
+    `docs` holds the feature counts of each document.  Without any document there is nothing to hold against a document, so the model gives every text the score 1.
     """
-    if not texts:
+    if not docs:
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.inf)
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 1 / dim, (1 << BUCKET_BITS, dim)).astype(np.float32)
     layer, bias = np.zeros((dim, 2), np.float32), np.zeros(2, np.float32)
-    docs = []
-    for text in texts:
-        rows = features(text)
-        docs.append(np.unique(np.concatenate(rows), return_counts=True) if rows else (np.zeros(0, np.int32), np.zeros(0)))
     weights = [(counts / max(counts.sum(), 1)).astype(np.float32) for _, counts in docs]
     target = np.eye(2, dtype=np.float32)[np.asarray(labels, int)]
     done = 0
@@ -113,11 +128,20 @@ def held_out(doc_id) -> F.Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> QualityModel:
-    """Train on at most `max_rows` labelled documents outside the held-out quarter, picked by a hash of the id."""
+    """Train on at most `max_rows` labelled documents outside the held-out quarter, picked by a hash of the id.
+
+    Tasks count the features, so that only counts of bounded size reach the
+    driver, not texts.  If ids repeat, the first `max_rows` of their rows count.
+    """
     labelled = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "quality").collect()
-    return train([r["text"] or "" for r in rows], [r["quality"] for r in rows])
+
+    def start():
+        return lambda texts: [(_packed(*feature_counts(t)),) for t in texts]
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.struct("doc_id", F.xxhash64("text").alias("version"), "quality").alias("row"), "text")
+    found = map_texts(texts, start, {"features": "binary"}, "row").orderBy("row").limit(max_rows).collect()
+    return train([_unpacked(r["features"]) for r in found], [r["row"]["quality"] for r in found])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
