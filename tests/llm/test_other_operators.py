@@ -59,6 +59,12 @@ def test_every_reply_is_trained_on_once_with_what_came_before(spark):
     assert queries.conversation_digests(table.limit(0)).count() == 0
 
 
+def test_long_chats_are_cut_into_batches(spark):
+    turns = spark.range(60).selectExpr("id % 2 as conv_id", "id as turn", "'assistant' as role", "repeat(chr(97 + id % 26), 50000) as text")
+    whole, cut = (chat_format.format_conversations(turns, size).collect() for size in (1 << 24, 100_000))
+    assert len(cut) == 60 and sorted(cut) == sorted(whole)
+
+
 def test_site_rules_equal_trying_each_rule_on_host_and_path(spark):
     rng = np.random.default_rng(6)
     hosts = ["a.net", "x.com", "example.org", "b.example.org", "com", "org", ""]
