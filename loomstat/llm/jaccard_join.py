@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.bits import may_hold, value_filter
 from loomstat.llm.components import connected_components
+from loomstat.llm.scratch import Scratch
 from loomstat.llm.words import mix, window_hashes, word_bounds, word_hashes
 from loomstat.tasks import ship_with_tasks
 
@@ -39,6 +40,8 @@ ship_with_tasks(__name__)
 
 CROWD = 24
 SKETCH_WORDS = 16
+#: Signatures have 48 bits, the lowest kept free: the two empty bytes of each cost nothing when compressed.
+MARK = np.uint64((1 << 48) - 2)
 #: So many members of each group are compared with all others before the first look at what is connected.
 PIVOTS = 4
 #: For each byte, whether it separates words.
@@ -77,7 +80,7 @@ def signatures(elements: np.ndarray, similarity: float) -> tuple[np.ndarray, lis
         part = part[order]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         content = np.add.reduceat(mix(elements[order] + np.uint64(band)), first)
-        found.append((mix(content + part[first]) & ~np.uint64(1)) | np.uint64(band & 1))
+        found.append((mix(content + part[first]) & MARK) | np.uint64(band & 1))
         slack[band & 1] = spare - (int(parts) - len(first))
     return np.concatenate(found).view(np.int64), slack
 
@@ -112,7 +115,7 @@ def _profiles(docs: DataFrame, n: int, similarity: float) -> DataFrame:
 
 
 def _marks(docs: DataFrame, n: int, similarity: float) -> DataFrame:
-    """(mark, set_hash) for every signature of every set; equal sets in one task give one row."""
+    """(set_hash, mark) for every signature of every set; equal sets in one task give one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
@@ -122,9 +125,9 @@ def _marks(docs: DataFrame, n: int, similarity: float) -> DataFrame:
                     seen.add(key)
                     marks = signatures(s, similarity)[0]
                     owner = np.full(len(marks), int.from_bytes(key[:8], "big", signed=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(owner)], ["mark", "set_hash"])
+                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(marks)], ["set_hash", "mark"])
 
-    return docs.mapInArrow(run, "mark long, set_hash long")
+    return docs.mapInArrow(run, "set_hash long, mark long")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
@@ -151,18 +154,19 @@ def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Co
 
 def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
+    scratch = Scratch(docs.sparkSession)
     thin = profiles.select("id", "size", "sketch")
     a, b = (thin.select(*[F.col(c).alias(f"{c}_{side}") for c in thin.columns]) for side in "ab")
     unequal = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     most_common = (F.col("size_a") + F.col("size_b") - unequal) / 2
-    likely = (
+    likely = scratch.store(
         pairs.distinct()
         .join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
         .where(_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), percent))
         .where(_similar(most_common, F.col("size_a"), F.col("size_b"), percent))
-        .select("a", "b").checkpoint()
+        .select("a", "b")
     )
-    sets = _sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), n).checkpoint()
+    sets = scratch.store(_sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), n))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,15 +178,17 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, perce
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     left, right = sets.toDF("a", "elements_a"), sets.toDF("b", "elements_b")
-    return likely.join(left, "a").join(right, "b").select("a", "b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long").checkpoint()
+    links = likely.join(left, "a").join(right, "b").select("a", "b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long").checkpoint()
+    scratch.clear()
+    return links
 
 
-def _rare_shingle_groups(docs: DataFrame, crowded: DataFrame, n: int, percent: int) -> DataFrame:
+def _rare_shingle_groups(docs: DataFrame, crowded: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """(mark, id, size, after): each crowded set under its rarest n-grams, one more than a similar set can lack.
 
     `after` is the number of its n-grams from this one on, in the order of rarity.
     """
-    rows = _sets(docs, crowded, n).select("id", F.size("elements").alias("size"), F.explode("elements").alias("mark")).checkpoint()
+    rows = scratch.store(_sets(docs, crowded, n).select("id", F.size("elements").alias("size"), F.explode("elements").alias("mark")))
     uses = rows.groupBy("mark").agg(F.count("*").alias("uses"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "mark"))
     leading = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
@@ -209,10 +215,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     count as linked.  Needs a checkpoint folder.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    brief, scratch = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
     every = _profiles(docs, n, percent / 100).checkpoint()
     classes = every.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"), F.max("size").alias("size"), F.count("*").alias("copies")).checkpoint()
     firsts = classes.select("set_key", F.col("first_id").alias("id"), "size")
-    profiles = every.where("sketch is not null").join(firsts.drop("size"), ["id", "set_key"], "left_semi").checkpoint()
+    profiles = scratch.store(every.where("sketch is not null").join(firsts.drop("size"), ["id", "set_key"], "left_semi"))
 
     same = Window.partitionBy("mark")
     shared = (
@@ -220,16 +227,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         .withColumns({"least": F.min("set_hash").over(same), "most": F.max("set_hash").over(same)}).where("least <> most").select("mark", "set_hash").distinct()
     )
     set_hash = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
-    groups = (
+    groups = brief.store(
         shared.join(firsts.withColumn("set_hash", set_hash), "set_hash")
         .withColumns({"met": F.count("*").over(same), "members": F.bit_xor(F.xxhash64("id")).over(same)})
-        .select("mark", "id", "size", "met", "members").checkpoint()
+        .select("mark", "id", "size", "met", "members")
     )
     unused = groups.where(F.col("met") > CROWD).groupBy("id").agg(F.count_if(F.expr("mark & 1 = 0")).alias("even"), F.count_if(F.expr("mark & 1 = 1")).alias("odd"))
     crowded = profiles.join(unused, "id", "left").where("coalesce(even, 0) > slack_even or coalesce(odd, 0) > slack_odd").select("id")
     # Near copies share most of their signatures: of those with the same members, one is enough.
     small = groups.where(F.col("met") <= CROWD).select(F.col("members").alias("mark"), "id", "size", F.col("size").alias("after")).distinct()
-    members = small.union(_rare_shingle_groups(docs, crowded, n, percent)).checkpoint()
+    members = scratch.store(small.union(_rare_shingle_groups(docs, crowded, n, percent, brief)))
+    brief.clear()
 
     other = [F.col(c).alias(f"other_{c}" if c != "id" else "other") for c in ("id", "size", "after")]
     order = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
@@ -241,11 +249,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     # Pairs in different components: one of the two is outside the group's largest component.
     placed = members.join(labels, F.col("id") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "id").alias("component"))
     main = placed.groupBy("mark", "component").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = placed.join(main.where("parts > 1"), "mark").checkpoint()
+    mixed = scratch.store(placed.join(main.where("parts > 1"), "mark"))
     outside = mixed.where("component <> main").select("mark", *other, F.col("component").alias("other_component"))
     pairs = mixed.join(outside, "mark").where(F.expr("component <> other_component and (component = main or id < other)") & _may_be_similar(percent))
     more = _links(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), profiles, docs, n, percent)
     labels = connected_components(links.union(more))
+    scratch.clear()
 
     return (
         every.join(classes.drop("size"), "set_key", "left").join(labels, F.col("first_id") == F.col("node"), "left")
