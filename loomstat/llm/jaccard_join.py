@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.bits import may_hold, value_filter
 from loomstat.llm.components import connected_components
-from loomstat.llm.scratch import Scratch
+from loomstat.llm.scratch import Scratch, free_shuffles
 from loomstat.llm.words import mix, window_hashes, word_bounds, word_hashes
 from loomstat.tasks import ship_with_tasks
 
@@ -180,6 +180,7 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, perce
     left, right = sets.toDF("a", "elements_a"), sets.toDF("b", "elements_b")
     links = likely.join(left, "a").join(right, "b").select("a", "b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long").checkpoint()
     scratch.clear()
+    free_shuffles(docs.sparkSession)
     return links
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,15 @@ from loomstat.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now.
+
+    It does so when the driver's JVM collects their plans, which may be long after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class Scratch:
     """Tables in a new folder inside the checkpoint folder, which all executors share.
 
@@ -28,6 +38,7 @@ class Scratch:
         path = f"{self.folder}/{self.tables}"
         self.tables += 1
         rows.write.parquet(path)
+        free_shuffles(self.spark)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def clear(self) -> None:
