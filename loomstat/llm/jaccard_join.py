@@ -13,8 +13,8 @@ sets have more unused parts than `spare`.  Those sets meet through their rarest
 n-grams instead: of sets in the same order, rare n-grams first, the leading
 shares of a similar pair overlap.
 
-Sets that met are compared by a small sketch of which the number of unequal bits never
-exceeds the number of unequal n-grams, and what remains exactly.  Within a
+Sets that met are compared by a sketch, a small fraction of the set, of which the number of unequal
+bits never exceeds the number of unequal n-grams, and what remains exactly.  Within a
 group of sets that met, the first few are compared with all; further pairs are only
 compared if their sets are not connected yet.
 """
@@ -39,6 +39,7 @@ from loomstat.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 CROWD = 24
+#: Words of 64 bits in the smallest sketches.
 SKETCH_WORDS = 16
 #: Signatures have 48 bits, the lowest kept free: the two empty bytes of each cost nothing when compressed.
 MARK = np.uint64((1 << 48) - 2)
@@ -56,8 +57,14 @@ def shingles(text: str, n: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """Bits that say for each of 1024 parts whether it holds an odd number of elements."""
-    odd = np.bincount((elements >> np.uint64(7)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    """Bits that say for each part of the domain whether it holds an odd number of elements.
+
+    There are at least as many parts as elements, or unlike sets would look alike, and always a power of two.
+    """
+    parts = 64 * SKETCH_WORDS
+    while parts < len(elements):
+        parts *= 2
+    odd = np.bincount((elements >> np.uint64(7)) % np.uint64(parts), minlength=parts) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -152,13 +159,26 @@ def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * common >= percent * (size_a + size_b - common)
 
 
+def _unequal_bits(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the larger one folded to the size of the other.
+
+    Of sets that can be similar neither has twice the elements of the other, so folding once is enough.
+    """
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(bits: str) -> Column:
+        halves = F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > words, halves).otherwise(F.col(bits))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+
+
 def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     scratch = Scratch(docs.sparkSession)
     thin = profiles.select("id", "size", "sketch")
     a, b = (thin.select(*[F.col(c).alias(f"{c}_{side}") for c in thin.columns]) for side in "ab")
-    unequal = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    most_common = (F.col("size_a") + F.col("size_b") - unequal) / 2
+    most_common = (F.col("size_a") + F.col("size_b") - _unequal_bits("sketch_a", "sketch_b")) / 2
     likely = scratch.store(
         pairs.distinct()
         .join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
