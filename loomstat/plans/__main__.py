@@ -44,8 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("euler_estimate")
     s.add_argument("draws")
     s.add_argument("scratch_dir")
-    s = sub.add_parser("monthly_climate")
-    s.add_argument("observations")
+    for name in ("monthly_climate", "complete_daily_series"):
+        s = sub.add_parser(name)
+        s.add_argument("observations")
+        s.add_argument("output_dir")
+    s = sub.add_parser("collocations")
+    s.add_argument("text_lines")
     s.add_argument("output_dir")
     s = sub.add_parser("reading_history")
     s.add_argument("observations")
@@ -92,6 +96,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.euler_estimate_job(spark, args.draws, args.scratch_dir)
     elif j == "monthly_climate":
         jobs.monthly_climate_job(spark, args.observations, args.output_dir)
+    elif j == "complete_daily_series":
+        jobs.complete_daily_series_job(spark, args.observations, args.output_dir)
+    elif j == "collocations":
+        jobs.collocations_job(spark, args.text_lines, args.output_dir)
     elif j == "reading_history":
         jobs.reading_history_job(spark, args.observations, args.output_dir, args.history)
     elif j == "concordance":

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.operators import climate as C
+from loomstat.operators import daily_series as D
 from loomstat.plans.series_queries import runs_sql
 from loomstat.plans.tables import observations, stations
 
@@ -19,6 +20,11 @@ def degree_day_spells(spark: SparkSession, folder: str) -> DataFrame:
     return C.degree_day_spells(observations(spark, folder))
 
 
+def station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each station's daily temperature range most likely jumped, as after a move."""
+    return D.station_breaks(observations(spark, folder))
+
+
 def neighbour_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each daily high next to the mean of the stations within 500 km, to spot faulty readings."""
     return C.neighbour_comparison(observations(spark, folder), stations(spark, folder))

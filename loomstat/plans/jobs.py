@@ -25,6 +25,8 @@ from loomstat.operators import series as S
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
 from loomstat.operators.compare import differing_values
+from loomstat.operators.daily_series import complete_daily_series
+from loomstat.operators.phrases import collocations
 from loomstat.operators.station_days import read_station_days, station_day_table, write_station_days
 from loomstat.sources.fs import path_exists
 from loomstat.sources.kvtext import kv_line, read_kv_lines, split_kv_line, write_kv_text
@@ -210,6 +212,20 @@ def monthly_climate_job(spark: SparkSession, observations: str, output_dir: str)
     return spark.read.parquet(output_dir)
 
 
+def complete_daily_series_job(spark: SparkSession, observations: str, output_dir: str) -> DataFrame:
+    """Write each station's highs and lows without gaps, from a Parquet table of observations, as Parquet."""
+    _refuse_existing(spark, output_dir)
+    complete_daily_series(spark.read.parquet(observations)).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
+def collocations_job(spark: SparkSession, text_lines: str, output_dir: str) -> DataFrame:
+    """Write the fixed expressions of a Parquet table of text lines as Parquet."""
+    _refuse_existing(spark, output_dir)
+    collocations(spark.read.parquet(text_lines)).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def reading_history_job(spark: SparkSession, observations: str, output_dir: str, history_dir: str | None = None) -> DataFrame:
     """Write the history of every reading as Parquet: that of ``history_dir``, if given, with a delivery of observations added."""
     _refuse_existing(spark, output_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.operators import text as T
+from loomstat.operators.phrases import misprint_candidates as find_misprints
 from loomstat.plans.tables import text_lines
 
 
@@ -42,6 +43,11 @@ def distinctive_words_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return T.distinctive_words(text_lines(spark, folder))
 
 
+def misprint_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare words one letter away from a word at least 100 times as frequent."""
+    return find_misprints(text_lines(spark, folder))
+
+
 def lowercase_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-case word."""
     return T.lowercase_word_count(text_lines(spark, folder))

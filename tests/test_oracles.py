@@ -6,7 +6,9 @@ import pytest
 
 from table_checks import assert_matches_sql, data_dir
 from loomstat.operators import climate as C
+from loomstat.operators import daily_series as D
 from loomstat.operators import order as O
+from loomstat.operators import phrases as P
 from loomstat.operators import text as X
 from loomstat.operators import weather as W
 from loomstat.plans import climate_queries as cq
@@ -46,6 +48,9 @@ CASES = [
     (cq.heat_waves, C.HEAT_WAVES_SQL),
     (cq.neighbour_comparison, C.NEIGHBOUR_COMPARISON_SQL),
     (cq.degree_day_spells, cq.DEGREE_DAY_SPELLS_SQL),
+    (cq.station_breaks, D.STATION_BREAKS_SQL),
+    (tq.misprint_candidates, P.MISPRINT_CANDIDATES_SQL),
+    (sq.euler_estimate_convergence, sq.EULER_ESTIMATE_CONVERGENCE_SQL),
     (sq.stream_quality_check, sq.STREAM_QUALITY_CHECK_SQL),
     (tq.distinctive_words_by_file, X.DISTINCTIVE_WORDS_SQL),
     (wq.station_day_records, wq.STATION_DAY_RECORDS_SQL),
