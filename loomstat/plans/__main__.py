@@ -44,10 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("euler_estimate")
     s.add_argument("draws")
     s.add_argument("scratch_dir")
-    for name in ("monthly_climate", "complete_daily_series"):
+    for name in ("monthly_climate", "complete_daily_series", "save_daily_means"):
         s = sub.add_parser(name)
         s.add_argument("observations")
         s.add_argument("output_dir")
+    s = sub.add_parser("withdraw_delivery")
+    s.add_argument("observations")
+    s.add_argument("saved_dir")
+    s.add_argument("file", help="the delivery, as named in the table's column `file`")
     s = sub.add_parser("collocations")
     s.add_argument("text_lines")
     s.add_argument("output_dir")
@@ -98,6 +102,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.monthly_climate_job(spark, args.observations, args.output_dir)
     elif j == "complete_daily_series":
         jobs.complete_daily_series_job(spark, args.observations, args.output_dir)
+    elif j == "save_daily_means":
+        jobs.save_daily_means_job(spark, args.observations, args.output_dir)
+    elif j == "withdraw_delivery":
+        jobs.withdraw_delivery_job(spark, args.observations, args.saved_dir, args.file)
     elif j == "collocations":
         jobs.collocations_job(spark, args.text_lines, args.output_dir)
     elif j == "reading_history":

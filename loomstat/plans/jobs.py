@@ -33,6 +33,7 @@ from loomstat.sources.kvtext import kv_line, read_kv_lines, split_kv_line, write
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 from loomstat.sources.seqfile import read_sequence_file, write_sequence_file
 from loomstat.sources.text import read_numbered_lines, read_text_lines
+from loomstat.streaming.withdrawals import SavedDailyMeans
 
 LINE_ORDER = ("file", "line_no")
 
@@ -226,6 +227,23 @@ def collocations_job(spark: SparkSession, text_lines: str, output_dir: str) -> D
     return spark.read.parquet(output_dir)
 
 
+def save_daily_means_job(spark: SparkSession, observations: str, output_dir: str) -> DataFrame:
+    """Save the daily means of a Parquet table of observations, so that deliveries can be withdrawn later."""
+    _refuse_existing(spark, output_dir)
+    saved = SavedDailyMeans(spark, output_dir)
+    saved.save(spark.read.parquet(observations))
+    return saved.read()
+
+
+def withdraw_delivery_job(spark: SparkSession, observations: str, saved_dir: str, file: str) -> DataFrame:
+    """Take the delivery ``file`` back and repair the daily means saved in ``saved_dir``."""
+    if not path_exists(spark, saved_dir):
+        raise JobError(f"no saved daily means: {saved_dir}")
+    saved = SavedDailyMeans(spark, saved_dir)
+    saved.withdraw(spark.read.parquet(observations), file)
+    return saved.read()
+
+
 def reading_history_job(spark: SparkSession, observations: str, output_dir: str, history_dir: str | None = None) -> DataFrame:
     """Write the history of every reading as Parquet: that of ``history_dir``, if given, with a delivery of observations added."""
     _refuse_existing(spark, output_dir)
