@@ -118,3 +118,19 @@ def test_station_list_keeps_the_first_delivery(spark, scratch_dir):
     run(merges.start_station_list_upsert(spark, src, schema, out, ck))
     got = sorted(tuple(r) for r in merges.read_station_list(spark, out).collect())
     assert got == [("A", "Alpha", 1.0, 2.0, None, "AA", "Europe"), ("B", "Beta", 3.0, 4.0, 5.0, "BB", None)]
+
+
+def states(query):
+    run(query)
+    return max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+
+
+def test_stations_of_a_date_share_states(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    highs = [(i, "f", f"S{i}", "20130101", "TMAX", 50.0 + i) for i in range(100)]
+    lows = [(1000 + i, "g", f"S{i}", "20130101", "TMIN", 10.0) for i in range(50)]
+    deliver(spark, highs, OBS, src)
+    assert states(Q.start_daily_mean_range(spark, src, OBS, out, ck)) <= Q.STATION_SHARES
+    deliver(spark, lows, OBS, src)
+    run(Q.start_daily_mean_range(spark, src, OBS, out, ck))
+    assert [tuple(r) for r in Q.read_mean_ranges(spark, out, ["obs_date"]).collect()] == [("20130101", 6.45, 50)]
