@@ -1,18 +1,20 @@
 """Watch arriving observation files for stations that fall silent.
 
-A station's state is the list of its reporting spans: first and last day of
+Of each station the state keeps the list of its reporting spans: first and last day of
 each stretch of dates that are at most ``max_days`` apart.  A new date
 starts a span, extends one, or joins two; dates inside a span change nothing.  The gaps are what lies
 between the spans, so the state grows with the number of gaps and not with that of
-readings.  When a late date shortens, splits or removes a gap, the batch
+readings.  Stations share a state by their hash, since a call per station would take longer than its work.  When a late date shortens, splits or removes a gap, the batch
 takes the old gap back and adds the new ones (see ``loomstat.streaming.merged``).
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,17 @@ ship_with_tasks(__name__)
 
 MAX_DAYS = 7
 
-_SPANS = T.StructType([T.StructField("firsts", T.ArrayType(T.IntegerType())), T.StructField("lasts", T.ArrayType(T.IntegerType()))])
+# Streams with a checkpoint rely on this number of states.
+STATION_SHARES = 256
+
+# One entry per span.
+_SPANS = T.StructType(
+    [
+        T.StructField("stations", T.ArrayType(T.StringType())),
+        T.StructField("firsts", T.ArrayType(T.IntegerType())),
+        T.StructField("lasts", T.ArrayType(T.IntegerType())),
+    ]
+)
 GAP_CHANGES = T.StructType(
     [
         T.StructField("station", T.StringType()),
@@ -54,17 +66,23 @@ def gaps_between(spans: list[tuple[int, int]]) -> set[tuple[int, int]]:
     return {(last, first) for (_, last), (first, _) in zip(spans, spans[1:])}
 
 
-def _station_updater(max_days: int):
+def _spans_updater(max_days: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(zip(*state.get)) if state.exists else []
-        after = before
+        spans: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        for station, *span in zip(*state.get) if state.exists else ():
+            spans[station].append(tuple(span))
+        days = defaultdict(set)
         for batch in batches:
-            after = join_spans([*after, *((d, d) for d in set(batch["day"].tolist()))], max_days)
-        if after == before:
-            return
-        state.update(tuple(list(days) for days in zip(*after)))
-        old, new = gaps_between(before), gaps_between(after)
-        changes = [(*key, *gap, -1) for gap in old - new] + [(*key, *gap, 1) for gap in new - old]
+            for station, day in zip(batch["station"].tolist(), batch["day"].tolist()):
+                days[station].add(day)
+        changes = []
+        for station, reported in days.items():
+            before = spans[station]
+            spans[station] = after = join_spans([*before, *((d, d) for d in reported)], max_days)
+            old, new = gaps_between(before), gaps_between(after)
+            changes += [(station, *gap, -1) for gap in old - new] + [(station, *gap, 1) for gap in new - old]
+        rows = [(station, *span) for station, joined in spans.items() for span in joined]
+        state.update(tuple(list(column) for column in zip(*rows)))
         if changes:
             yield pd.DataFrame(changes, columns=GAP_CHANGES.fieldNames())
 
@@ -76,9 +94,9 @@ def calendar_day(obs_date: str) -> Column:
     return F.when(F.col(obs_date).rlike("^[0-9]{8}$"), F.unix_date(F.try_to_date(obs_date, "yyyyMMdd")))
 
 
-def _distinct_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.drop_duplicates()
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
 def start_reporting_gaps(
@@ -88,12 +106,13 @@ def start_reporting_gaps(
     """Keep a table of the gaps of more than ``max_days`` between successive reporting dates of each station.
 
     Every row with a calendar date counts, whatever it measures, and however late it arrives.
-    Repeated dates are dropped before rows are sent to their station's task.
+    Repeated dates are dropped before rows are sent to their station's state.
     """
     days = read_stream(spark, source_dir, schema, files_per_batch).select("station", calendar_day("obs_date").alias("day"))
     changes = (
-        days.where("day is not null").mapInPandas(_distinct_in_batch, "station string, day int")
-        .groupBy("station").applyInPandasWithState(_station_updater(max_days), GAP_CHANGES, _SPANS, "append", GroupStateTimeout.NoTimeout)
+        days.where("day is not null").mapInArrow(_distinct_in_batch, "station string, day int")
+        .withColumn("share", F.pmod(F.xxhash64("station"), F.lit(STATION_SHARES))).groupBy("share")
+        .applyInPandasWithState(_spans_updater(max_days), GAP_CHANGES, _SPANS, "append", GroupStateTimeout.NoTimeout)
     )
     table = _gap_table(spark, output_dir)
     return _start(changes, checkpoint, "append", table.add, available_now, None)

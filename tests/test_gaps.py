@@ -61,3 +61,12 @@ def test_merged_table_writes_changes_only_and_replays_once(spark, scratch_dir):
     assert {tuple(r) for r in table.read().collect()} == merged
     table.add(second, 2)
     assert {tuple(r) for r in table.read().collect()} == {(None, 1, 1), ("a", 3, 2), ("b", -1, 5)}
+
+
+def test_stations_share_states(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    spark.createDataFrame([(f"S{i}", d, "SNOW") for i in range(600) for d in ("20130101", "20130201")], OBS).write.parquet(src)
+    query = gaps.start_reporting_gaps(spark, src, OBS, out, ck, files_per_batch=100)
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= gaps.STATION_SHARES
+    assert gaps.read_reporting_gaps(spark, out).where("n_missing = 30").count() == 600
