@@ -27,27 +27,27 @@ def complete_daily_series(obs: DataFrame) -> DataFrame:
     """
     station = Window.partitionBy("station")
     along, back = station.orderBy("day"), station.orderBy(F.desc("day"))
-    until = F.coalesce(F.date_sub(F.lead("day").over(along), 1), "day")
-    every = daily_extremes(obs).withColumn("until", until).withColumn("date", F.explode(F.sequence("day", "until")))
-    known = {c: F.when(F.col("date") == F.col("day"), F.col(c) / 10) for c in ("high", "low")}
-    every = every.select("station", F.col("date").alias("day"), *[v.alias(c) for c, v in known.items()])
+    so_far, later = along.rowsBetween(Window.unboundedPreceding, Window.currentRow), back.rowsBetween(Window.unboundedPreceding, -1)
+    columns = ("high", "low")
 
     def nearest(column: str, window: Window) -> Column:
-        return F.last(F.when(F.col(column).isNotNull(), F.struct("day", F.col(column).alias("value"))), ignorenulls=True).over(window)
+        return F.last(F.when(F.col(column).isNotNull(), F.struct("day", (F.col(column) / 10).alias("value"))), ignorenulls=True).over(window)
 
-    def between(column: str) -> Column:
+    # Each date's neighbours are found among the days with readings; the dates between are only added at the end.
+    until = F.coalesce(F.date_sub(F.lead("day").over(along), 1), "day")
+    around = daily_extremes(obs).withColumns({"until": until} | {f"{c}_before": nearest(c, so_far) for c in columns}).withColumns(
+        {f"{c}_after": nearest(c, later) for c in columns}
+    )
+    every = around.withColumn("date", F.explode(F.sequence("day", "until")))
+
+    def filled(column: str) -> list[Column]:
         a, b = F.col(f"{column}_before"), F.col(f"{column}_after")
-        share = F.datediff("day", a["day"]) / F.datediff(b["day"], a["day"])
-        return a["value"] + (b["value"] - a["value"]) * share
-
-    around = every.withColumns({f"{c}_before": nearest(c, along) for c in known}).withColumns({f"{c}_after": nearest(c, back) for c in known})
-    filled = [
-        column for c in known for column in (
-            F.coalesce(F.col(c), F.when(F.col(c).isNull(), between(c))).alias(c),
-            (F.col(c).isNull() & F.col(f"{c}_before").isNotNull() & F.col(f"{c}_after").isNotNull()).alias(f"{c}_filled"),
-        )
-    ]
-    return around.select("station", F.date_format("day", "yyyyMMdd").alias("obs_date"), *filled)
+        known = (F.col("date") == F.col("day")) & F.col(column).isNotNull()
+        share = F.datediff("date", a["day"]) / F.datediff(b["day"], a["day"])
+        value = F.when(known, F.col(column) / 10).otherwise(a["value"] + (b["value"] - a["value"]) * share)
+        return [value.alias(column), (~known & a.isNotNull() & b.isNotNull()).alias(f"{column}_filled")]
+
+    return every.select("station", F.date_format("date", "yyyyMMdd").alias("obs_date"), *filled("high"), *filled("low"))
 
 
 _EXTREMES_SQL = """

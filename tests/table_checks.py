@@ -59,3 +59,9 @@ def assert_matches_sql(df, duck, sql: str, rel: float = 1e-9) -> None:
     actual = df.toPandas()
     expected = duck.sql(sql).df()
     frames_equal(actual, expected, rel)
+
+
+def final_plan(df) -> str:
+    """The plan by which Spark ran ``df`` in the end, as text."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from table_checks import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir, final_plan
 from loomstat.operators import daily_series as D
 from loomstat.operators import series as S
 from loomstat.plans import jobs
@@ -60,3 +60,9 @@ def test_job_writes_what_its_sql_states_and_refuses_an_existing_folder(spark, du
     assert_matches_sql(jobs.complete_daily_series_job(spark, source, f"{scratch_dir}/out"), duck, D.COMPLETE_DAILY_SERIES_SQL)
     with pytest.raises(jobs.JobError):
         jobs.complete_daily_series_job(spark, source, f"{scratch_dir}/out")
+
+
+def test_dates_between_readings_are_added_last(spark):
+    series = D.complete_daily_series(readings(spark, ("A", "10130101", "TMAX", 0.0), ("A", "20130101", "TMAX", 100.0)))
+    plan = final_plan(series)
+    assert series.count() == 365244 and plan.index("Generate") < plan.index("Window")
