@@ -1,6 +1,6 @@
-"""Keyed merges of arriving files into a target table, one file per micro-batch.
+"""Keyed merges of arriving files into a target table, by default one file per micro-batch.
 
-A file stream with ``maxFilesPerTrigger=1`` hands over one delivery per
+A file stream with ``maxFilesPerTrigger`` hands over so many deliveries per
 micro-batch and records in its checkpoint which files are done, so a
 restarted merge continues with the first unmerged file.
 
@@ -59,7 +59,7 @@ def _range_table(spark: SparkSession, path: str) -> MergedTable:
 
 def start_station_day_range_upsert(
     spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Merge each arriving observation file into the station-day range target."""
     target = _range_table(spark, target_dir)
@@ -67,7 +67,7 @@ def start_station_day_range_upsert(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         target.add(station_day_extremes(batch), batch_id)
 
-    return _start(read_stream(spark, source_dir, schema, 1), checkpoint, "append", on_batch, available_now, None)
+    return _start(read_stream(spark, source_dir, schema, files_per_batch), checkpoint, "append", on_batch, available_now, None)
 
 
 def read_station_day_ranges(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def merge_station_list(current: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def start_station_list_upsert(
     spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Merge each arriving station-list delivery into the station dimension."""
     target = VersionedTable(spark, target_dir, STATION_LIST)
@@ -94,7 +94,7 @@ def start_station_list_upsert(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         target.publish(merge_station_list(target.read(before=batch_id), batch), batch_id)
 
-    return _start(read_stream(spark, source_dir, schema, 1), checkpoint, "append", on_batch, available_now, None)
+    return _start(read_stream(spark, source_dir, schema, files_per_batch), checkpoint, "append", on_batch, available_now, None)
 
 
 def read_station_list(spark: SparkSession, target_dir: str) -> DataFrame:
