@@ -134,3 +134,14 @@ def test_stations_of_a_date_share_states(spark, scratch_dir):
     deliver(spark, lows, OBS, src)
     run(Q.start_daily_mean_range(spark, src, OBS, out, ck))
     assert [tuple(r) for r in Q.read_mean_ranges(spark, out, ["obs_date"]).collect()] == [("20130101", 6.45, 50)]
+
+
+def test_continent_means_share_states_and_count_late_rows(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    places = spark.createDataFrame([(f"S{i}", "Asia" if i % 2 else "Europe") for i in range(40)], "station string, continent string")
+    deliver(spark, [(100 + i, "g", f"S{i}", "20130101", "TMIN", 10.0) for i in range(40)], OBS, src)
+    assert states(Q.start_continent_daily_mean_range(spark, src, OBS, places, out, ck)) <= Q.STATION_SHARES
+    deliver(spark, [(i, "f", f"S{i}", "20130101", "TMAX", 50.0 if i % 2 else 30.0) for i in range(40)], OBS, src)
+    run(Q.start_continent_daily_mean_range(spark, src, OBS, places, out, ck))
+    got = {tuple(r) for r in Q.read_mean_ranges(spark, out, ["continent", "obs_date"]).collect()}
+    assert got == {("Asia", "20130101", 4.0, 20), ("Europe", "20130101", 2.0, 20)}
