@@ -136,6 +136,23 @@ def test_stations_of_a_date_share_states(spark, scratch_dir):
     assert [tuple(r) for r in Q.read_mean_ranges(spark, out, ["obs_date"]).collect()] == [("20130101", 6.45, 50)]
 
 
+def test_dates_of_a_month_share_states_in_few_partitions(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    days = [(s, f"201301{d:02}") for s in range(40) for d in range(1, 31)]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(spark, [(i, "f", f"S{s}", day, "TMAX", 50.0 + s) for i, (s, day) in enumerate(days)], OBS, src)
+    query = Q.start_daily_mean_range(spark, src, OBS, out, ck)
+    assert states(query) <= Q.STATION_SHARES
+    partitions = {p.stateOperators[0].numShufflePartitions for p in query.recentProgress if p.stateOperators}
+    assert max(partitions) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    lows = [(5000 + i, "g", f"S{s}", day, "TMIN", float(day[-2:])) for i, (s, day) in enumerate(days)]
+    deliver(spark, lows + [(9000, "g", "S0", "20130201", "TMIN", 1.0)], OBS, src)
+    run(Q.start_daily_mean_range(spark, src, OBS, out, ck))
+    got = {r.obs_date: (round(r.mean_range, 9), r.n_pairs) for r in Q.read_mean_ranges(spark, out, ["obs_date"]).collect()}
+    assert got == {f"201301{d:02}": (round((69.5 - d) / 10, 9), 40) for d in range(1, 31)}
+
+
 def test_continent_means_share_states_and_count_late_rows(spark, scratch_dir):
     src, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
     places = spark.createDataFrame([(f"S{i}", "Asia" if i % 2 else "Europe") for i in range(40)], "station string, continent string")
