@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir, frames_equal
 from loomstat.operators import weather as W
-from loomstat.operators.scan import label_runs
+from loomstat.operators.scan import label_runs, ordered_scan
 from loomstat.plans.tables import observations
 from loomstat.sources.observations import parse_weather_lines, quarantine_weather_lines
 
@@ -241,3 +241,9 @@ def test_nested_means_do_not_depend_on_the_parts(spark, obs):
     for part_rows in (1, 2, 5):
         frames_equal(W.nested_mean_range(obs, part_rows=part_rows).toPandas(), whole)
         frames_equal(W.contiguous_mean_range(obs, part_rows=part_rows).toPandas(), adjacent)
+
+
+def test_late_readings_keep_the_number_of_shuffle_partitions(spark):
+    obs = spark.range(300).selectExpr("id AS seq", "concat('S', id % 30) AS station", "string(20130201 - id % 7) AS obs_date")
+    scanned = ordered_scan(obs, ["station"], ["seq"], maxes={"newest": (F.col("obs_date"), False)})
+    assert scanned.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
