@@ -247,3 +247,9 @@ def test_late_readings_keep_the_number_of_shuffle_partitions(spark):
     obs = spark.range(300).selectExpr("id AS seq", "concat('S', id % 30) AS station", "string(20130201 - id % 7) AS obs_date")
     scanned = ordered_scan(obs, ["station"], ["seq"], maxes={"newest": (F.col("obs_date"), False)})
     assert scanned.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_labelled_runs_keep_the_number_of_shuffle_partitions(spark):
+    obs = spark.range(300).selectExpr("id AS seq", "concat('f', id % 30) AS file", "id % 7 AS station")
+    labelled = label_runs(obs, ["station"], ["seq"], ["file"])
+    assert labelled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
