@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,27 @@ def test_text_lines_end_at_lf_cr_and_crlf(spark, scratch_dir):
     assert rows == [("a.txt", ""), ("a.txt", "four"), ("a.txt", "one"), ("a.txt", "three"), ("a.txt", "two"), ("b.txt", "café")]
 
 
+def test_many_folders_are_listed_by_a_few_tasks_per_core(spark, scratch_dir):
+    cores = spark.sparkContext.defaultParallelism
+    n = 8 * cores + 32
+    for i in range(n):
+        write_file(os.path.join(scratch_dir, f"part={i}"), "a.txt", f"line {i}\n".encode())
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(scratch_dir, "listing")
+    try:
+        lines = read_text_lines(spark, scratch_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    deadline = time.monotonic() + 30
+    while not (jobs := tracker.getJobIdsForGroup(scratch_dir)) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * cores
+    assert spark.conf.get(setting) == before
+    assert sorted(r.text for r in lines.collect()) == sorted(f"line {i}" for i in range(n))
+
+
 def test_line_numbers_survive_input_splits(spark, scratch_dir):
     body = "".join(f"line {i:05d}\n" for i in range(1, 5001)).encode()
     write_file(scratch_dir, "big.txt", body)
